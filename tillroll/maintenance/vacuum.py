@@ -1,0 +1,51 @@
+"""Applying retention to table storage described by a commit log.
+
+The storage is a folder holding the tables' data files at their logged
+paths (relative to the folder). :func:`vacuum_storage` finds the expired
+files with :func:`tillroll.maintenance.commit_log.expired_files`, deletes
+them only when asked, and reports what the folder holds afterwards.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.maintenance import commit_log
+from tillroll.sources import paths as fs
+
+
+def present_files(spark: SparkSession, root: str) -> DataFrame:
+    """Relative paths of the files below ``root`` (Spark's distributed listing)."""
+    qualified = fs.qualify(spark, root).rstrip("/") + "/"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    return listing.select(F.substring("path", len(qualified) + 1, 1 << 30).alias("file_path"))
+
+
+def vacuum_storage(
+    spark: SparkSession,
+    log: DataFrame,
+    storage: DataFrame,
+    root: str,
+    retention_hours: int = commit_log.DEFAULT_RETENTION_HOURS,
+    delete: bool = False,
+    as_of: _dt.datetime | None = None,
+) -> DataFrame:
+    """Delete expired files below ``root`` when ``delete`` is set; return the listing after it.
+
+    ``storage`` lists the files (``file_path`` relative to ``root``). The
+    result keeps the listing's rows for files still present, so without
+    deletion it is the whole listing (minus files already gone), and with
+    deletion it and the expired set partition the listing.
+    """
+    if delete:
+        expired = commit_log.expired_files(log, storage, retention_hours, as_of).select("file_path")
+        base = root.rstrip("/")
+        for row in expired.collect():
+            fs.delete(spark, f"{base}/{row.file_path}")
+    present = present_files(spark, root).withColumnRenamed("file_path", "_present")
+    return storage.join(present, storage["file_path"] == present["_present"], "left_semi").select(
+        "file_path", "table_path", "size_bytes", "modified_at"
+    )
