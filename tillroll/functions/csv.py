@@ -1,9 +1,11 @@
 """CSV field splitting for delivered text lines.
 
-A delivered CSV line is split on the commas that lie outside double
-quotes. A field wrapped in double quotes loses them, and a doubled quote
-inside becomes one; an empty field is NULL; every other value is kept
-exactly as written, spaces and case included.
+A delivered CSV line is a comma-separated list of fields. A field that
+starts with a double quote runs to the matching closing quote (a doubled
+quote inside stands for one quote) and may hold commas; elsewhere a quote
+is an ordinary character. A quoted field loses its quotes, an empty field
+is NULL, and every other value is kept exactly as written, spaces and case
+included.
 """
 
 from __future__ import annotations
@@ -11,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of
-# the line lies outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: at the start of the line or after a comma, either a quoted
+# field or a run of anything but commas. A single left-to-right scan.
+_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a CSV line, quotes still in place (limit -1 keeps empties)."""
-    return F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Raw fields of a CSV line, quotes still in place; empty fields are kept."""
+    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -19,13 +19,16 @@ def _common(name: str) -> str:
     return (_SQL / "common" / f"{name}.sql").read_text()
 
 
-def _expand(text: str) -> str:
+def expand(text: str) -> str:
+    """A report's SQL with the shared CTEs it names prepended."""
     first = text.splitlines()[0] if text else ""
     if not first.startswith("-- uses:"):
         return text
     names = [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
     ctes = ",\n".join(f"{n} AS (\n{_common(n).strip()}\n)" for n in names)
-    body = "\n".join(text.splitlines()[1:])
+    body = "\n".join(text.splitlines()[1:]).strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
@@ -34,5 +37,5 @@ def reference_sql() -> dict[str, str]:
     out = {}
     for entry in sorted(_SQL.iterdir(), key=lambda e: e.name):
         if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = _expand(entry.read_text())
+            out[entry.name[: -len(".sql")]] = expand(entry.read_text())
     return out

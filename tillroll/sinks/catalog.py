@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import paths as fs
+
 
 def catalog_format(spark: SparkSession) -> str:
     """``hive`` when the session has Hive support, else ``parquet``."""
@@ -16,10 +18,16 @@ def save_table_if_absent(spark: SparkSession, df: DataFrame, name: str, format:
 
     Names compare case-insensitively, as the catalog does. Returns True if
     the table was written. The existence check goes through the catalog,
-    not ``mode("ignore")``, so a leftover warehouse folder is reported by
-    Spark instead of being silently reused.
+    not ``mode("ignore")``. If a folder the catalog does not know already
+    occupies the table's managed location (left by an earlier session
+    without a persistent catalog), the table is saved as an external table
+    in a fresh folder of the work root instead; the old folder is left alone.
     """
     if spark.catalog.tableExists(name):
         return False
-    df.write.format(format or catalog_format(spark)).saveAsTable(name)
+    writer = df.write.format(format or catalog_format(spark))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse and fs.exists(spark, f"{warehouse.rstrip('/')}/{name.lower()}"):
+        writer = writer.option("path", fs.new_work_dir(spark, f"table-{name.lower()}"))
+    writer.saveAsTable(name)
     return True

@@ -53,7 +53,7 @@ def numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     before a newline is dropped.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    whole = spark.read.option("wholetext", "true").text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
