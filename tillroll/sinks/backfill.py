@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.ordered_merge import first_batch_rows
 from tillroll.sinks import store
@@ -46,12 +47,22 @@ def load_in_order(
     latest, _ = store._log_summary(spark, path) if exists else (None, None)
     base_version = 0 if latest is None else latest + 1
 
-    # The batches are the loads to record: one small value per batch.
-    batches = [r[0] for r in rows.select(batch.alias("_b")).distinct().orderBy("_b").collect()]
-    if not batches:
+    # The input is parsed once: it is written to the staging area and every
+    # later pass (batch list, counts, range sampling, the merge itself)
+    # reads that columnar copy, which also survives lost executors.
+    staging = f"{store.meta_dir(path)}/staging/{uuid.uuid4().hex}"
+    rows.select(*columns, batch.alias("_b")).write.parquet(f"{staging}/input")
+    staged_input = spark.read.parquet(f"{staging}/input")
+
+    # The batches are the loads to record: one small row per batch.
+    per_batch = staged_input.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).orderBy("_b").collect()
+    if not per_batch:
+        fs.delete(spark, staging, recursive=True)
         return []
-    index = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], ["_b", "_batch_no"])
-    numbered = rows.withColumn("_b", batch).join(F.broadcast(index), "_b").select(*columns, "_batch_no")
+    batches = [r._b for r in per_batch]
+    source_counts = {i: int(r.n) for i, r in enumerate(per_batch)}
+    index = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], staged_input.select("_b").schema.add("_batch_no", T.IntegerType()))
+    numbered = staged_input.join(F.broadcast(index), "_b").select(*columns, "_batch_no")
     schema = numbered.drop("_batch_no").schema
     existing = None
     if exists:
@@ -60,35 +71,34 @@ def load_in_order(
         existing = spark.read.schema(target).parquet(path).select(*keys)
     kept = first_batch_rows(numbered, keys, F.col("_batch_no"), existing).drop("_batch_no")
 
-    source_counts = {r._batch_no: int(r.n) for r in numbered.groupBy("_batch_no").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    staging = f"{store.meta_dir(path)}/staging/{uuid.uuid4().hex}"
     partitions = write_partitions or spark.sparkContext.defaultParallelism
+    output = f"{staging}/output"
     (
         kept.repartitionByRange(partitions, "_batch", F.xxhash64(*keys))
         .select(*schema.fieldNames(), "_batch")
         .write.partitionBy("_batch")
-        .parquet(staging)
+        .parquet(output)
     )
-    per_file = {
-        (int(r.batch), r.name): int(r.n)
-        for r in spark.read.parquet(staging)
-        .groupBy(F.col("_batch").alias("batch"), F.col("_metadata.file_name").alias("name"))
+    # File names, sizes and row counts of the staged files, from one job
+    # over their metadata; nothing is listed file by file.
+    staged = (
+        spark.read.parquet(output)
+        .groupBy(
+            F.col("_batch").alias("batch"),
+            F.col("_metadata.file_path").alias("location"),
+            F.col("_metadata.file_size").alias("size"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
-    }
-    sizes = {}
-    for directory in fs.list_dirs(spark, staging):
-        number = int(directory.rsplit("_batch=", 1)[-1])
-        for file_path, size, _ in fs.list_files(spark, directory):
-            if not file_path.rsplit("/", 1)[-1].startswith("part-"):
-                continue
-            sizes[(number, file_path.rsplit("/", 1)[-1])] = (file_path, size)
-
+        if fs.list_dirs(spark, output)
+        else []
+    )
+    files = sorted(
+        (int(r.batch), r.location.rsplit("/", 1)[-1], r.location, int(r.size), int(r.n)) for r in staged
+    )
     table_dir = path if exists else f"{staging}/table"
     fs.mkdirs(spark, table_dir)
-    for (number, name), (file_path, _) in sorted(sizes.items()):
-        fs.rename(spark, file_path, f"{table_dir}/b{number:06d}-{name}")
+    fs.move_files(spark, [(location, f"{table_dir}/b{number:06d}-{name}") for number, name, location, _, _ in files])
     if not exists:
         fs.rename(spark, table_dir, path)
     fs.delete(spark, staging, recursive=True)
@@ -97,11 +107,7 @@ def load_in_order(
     log_rows = []
     now = store._now()
     for number in range(len(batches)):
-        added = [
-            (f"b{number:06d}-{name}", size, per_file.get((number, name), 0))
-            for (n, name), (_, size) in sorted(sizes.items())
-            if n == number
-        ]
+        added = [(f"b{number:06d}-{name}", size, n) for b, name, _, size, n in files if b == number]
         operation = "WRITE" if (number == 0 and not exists) else "MERGE"
         version = base_version + number
         entry = store._commit_rows(

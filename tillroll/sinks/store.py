@@ -370,8 +370,7 @@ def merge_insert_only(
     inserted.repartition(*keys).write.parquet(staging)
     source_rows = int(observed.get["rows"])
     added = _staged_files(spark, staging)
-    for name, _, _ in added:
-        fs.rename(spark, f"{staging}/{name}", f"{path.rstrip('/')}/{name}")
+    fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
     fs.delete(spark, staging, recursive=True)
     _append_log(
         spark,

@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_handles: dict[int, object] = {}
+
+
+def _path_class(spark: SparkSession):
+    """Hadoop's Path class, looked up once per JVM (each lookup is a round trip)."""
+    key = id(spark.sparkContext._gateway)
+    if key not in _handles:
+        _handles[key] = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return _handles[key]
+
+
 def _jvm_path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _path_class(spark)(path)
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -59,6 +70,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move many files into existing folders, reusing one file-system handle."""
+    if not moves:
+        return
+    fs = filesystem(spark, moves[0][0])
+    path = _path_class(spark)
+    for source, target in moves:
+        if not fs.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
     return bool(filesystem(spark, path).delete(_jvm_path(spark, path), recursive))
 
