@@ -35,10 +35,10 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     the line is one complete JSON value; a value starting with ``{`` is an
     object. Both tests are cheap next to the parse itself.
     """
-    return (
-        parsed.isNotNull()
-        & (F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARKER))
-        & line.rlike(r"^[ \t\r\n]*\{")
+    marker = F.try_variant_get(parsed, "$[1]", "string")
+    return F.coalesce(
+        parsed.isNotNull() & marker.eqNullSafe(F.lit(_END_MARKER)) & line.rlike(r"^[ \t\r\n]*\{"),
+        F.lit(False),
     )
 
 

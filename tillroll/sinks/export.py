@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,19 @@ from tillroll.sources import paths as fs
 EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
+def _location(uri: str) -> tuple[str, str, str]:
+    parts = urlparse(uri)
+    return parts.scheme, parts.netloc, parts.path.rstrip("/") + "/"
+
+
 def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """True when the plan of ``df`` reads files below ``path``."""
-    target = fs.qualify(spark, path).rstrip("/") + "/"
-    return any(f.startswith(target) for f in df.inputFiles())
+    scheme, host, folder = _location(fs.qualify(spark, path))
+    for name in df.inputFiles():
+        s, h, p = _location(name)
+        if (s, h) == (scheme, host) and p.startswith(folder):
+            return True
+    return False
 
 
 def _writer(df: DataFrame, format: str):
