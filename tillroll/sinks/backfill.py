@@ -43,9 +43,9 @@ def load_in_order(
     """
     columns = list(columns or rows.columns)
     keys = list(store._check_keys(keys, columns))
-    exists = store.table_exists(spark, path)
-    latest, _ = store._log_summary(spark, path) if exists else (None, None)
-    base_version = 0 if latest is None else latest + 1
+    state = store.table_state(spark, path)
+    exists = state.exists
+    base_version = 0 if state.version is None else state.version + 1
 
     # The input is parsed once: it is written to the staging area and every
     # later pass (batch list, counts, range sampling, the merge itself)
@@ -66,7 +66,7 @@ def load_in_order(
     schema = numbered.drop("_batch_no").schema
     existing = None
     if exists:
-        target = store.table_schema(spark, path)
+        target = state.schema
         numbered, schema = store.align_to_schema(numbered, target, evolve=True, carry=["_batch_no"])
         existing = spark.read.schema(target).parquet(path).select(*keys)
     kept = first_batch_rows(numbered, keys, F.col("_batch_no"), existing).drop("_batch_no")

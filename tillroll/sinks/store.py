@@ -132,6 +132,25 @@ def table_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
+@dataclass(frozen=True)
+class TableState:
+    """What a load needs to know about its target, read once."""
+
+    exists: bool
+    version: int | None
+    schema: T.StructType | None
+
+
+def table_state(spark: SparkSession, path: str) -> TableState:
+    """Existence, latest version and schema of a stored table, from one log read."""
+    version, schema_json = _log_summary(spark, path)
+    if version is not None:
+        return TableState(True, version, T.StructType.fromJson(json.loads(schema_json)))
+    if not table_exists(spark, path):
+        return TableState(False, None, None)
+    return TableState(True, None, spark.read.option("mergeSchema", "true").parquet(path).schema)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a stored table, in its current schema."""
     if not fs.exists(spark, path):
@@ -234,6 +253,7 @@ def write_table(
     keys=None,
     writer: str | None = None,
     writer_version: int | None = None,
+    state: TableState | None = None,
 ) -> Commit:
     """Create or replace a stored table with ``df``'s rows and schema (operation WRITE).
 
@@ -243,9 +263,9 @@ def write_table(
     keys = tuple(keys) if keys else ()
     if keys:
         _check_keys(keys, df.columns)
-    exists = table_exists(spark, path)
-    version = _log_summary(spark, path)[0] if exists else None
-    version = 0 if version is None else version + 1
+    state = state or table_state(spark, path)
+    exists = state.exists
+    version = 0 if state.version is None else state.version + 1
     staging = _staging_dir(path)
     observed = Observation(f"write_{uuid.uuid4().hex}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
@@ -338,6 +358,7 @@ def merge_insert_only(
     evolve_schema: bool = False,
     writer: str | None = None,
     writer_version: int | None = None,
+    state: TableState | None = None,
 ) -> Commit:
     """Insert the source rows whose key the table lacks (operation MERGE).
 
@@ -347,11 +368,11 @@ def merge_insert_only(
     a left anti join that reads only the table's key columns.
     """
     keys = _check_keys(keys, df.columns)
-    if not table_exists(spark, path):
+    state = state or table_state(spark, path)
+    if not state.exists:
         raise FileNotFoundError(f"no table to merge into at {path}")
-    version, _ = _log_summary(spark, path)
-    version = 0 if version is None else version + 1
-    target_schema = table_schema(spark, path)
+    version = 0 if state.version is None else state.version + 1
+    target_schema = state.schema
     missing = [k for k in keys if k not in target_schema.fieldNames()]
     if missing:
         raise ValueError(f"key columns {missing} are not in the table at {path}")
@@ -395,9 +416,10 @@ def create_or_merge(
     that is not a readable table is refused.
     """
     keys = _check_keys(keys, df.columns)
-    if table_exists(spark, path):
-        return merge_insert_only(spark, df, path, keys, evolve_schema, writer, writer_version)
-    return write_table(spark, df, path, keys, writer, writer_version)
+    state = table_state(spark, path)
+    if state.exists:
+        return merge_insert_only(spark, df, path, keys, evolve_schema, writer, writer_version, state)
+    return write_table(spark, df, path, keys, writer, writer_version, state)
 
 
 def committed_writer_versions(spark: SparkSession, path: str, writer: str) -> set[int]:

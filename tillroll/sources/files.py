@@ -11,12 +11,16 @@ do not become columns.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import paths as fs
 from tillroll.sources.csv_lines import read_csv
 from tillroll.sources.json_lines import parse_records, read_json, text_lines
-from tillroll.sources.listing import extension_of, find_files, single_extension
+from tillroll.sources.listing import extension_of
 
 READERS = ("csv", "json")
 
@@ -39,6 +43,11 @@ def read_paths(
     raise ValueError(f"no reader for extension {extension!r} of {paths[:3]}; known: {READERS}")
 
 
+def _relative(root: str) -> F.Column:
+    """Path of ``_metadata.file_path`` below ``root`` (qualified)."""
+    return F.substring(F.col("_metadata.file_path"), len(root.rstrip("/")) + 2, 1 << 30)
+
+
 def read_directory(
     spark: SparkSession,
     root: str,
@@ -49,14 +58,39 @@ def read_directory(
 ) -> DataFrame:
     """Read every file below ``root`` whose relative path matches ``pattern`` as one table.
 
+    The folder is listed once, by the text source that then reads it; the
+    selected files are those whose path below ``root`` matches ``pattern``
+    (Spark's listing already skips names starting with ``_`` or ``.``).
     Raises if the folder is missing, selects no file, mixes extensions or
     has an extension without a reader.
     """
     if not fs.is_dir(spark, root):
         raise FileNotFoundError(f"input folder does not exist: {root}")
-    extension, selected = single_extension(spark, find_files(spark, root, pattern), root)
+    qualified = fs.qualify(spark, root).rstrip("/")
+    listed = spark.read.option("recursiveFileLookup", "true").text(root)
+    base = urlparse(qualified).path.rstrip("/") + "/"
+    selected = [
+        f
+        for f in listed.inputFiles()
+        if pattern is None or re.search(pattern, urlparse(f).path[len(base):]) is not None
+    ]
+    if not selected:
+        raise FileNotFoundError(f"no file selected below {root}")
+    extensions = sorted({extension_of(f) for f in selected})
+    if len(extensions) != 1:
+        raise ValueError(f"files below {root} mix extensions {extensions}; read one format at a time")
+    extension = extensions[0]
     if extension not in READERS:
         raise ValueError(f"files below {root} have extension {extension!r}, which has no reader; known: {READERS}")
+    if extension == "json" and json_fields is not None:
+        lines = listed.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+        if pattern is not None:
+            lines = lines.filter(_relative(qualified).rlike(pattern))
+        return parse_records(lines, json_fields, keep=keep)
     return read_paths(spark, selected, extension, columns, json_fields, keep)
 
 
