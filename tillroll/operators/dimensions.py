@@ -65,14 +65,10 @@ def product_lookup(product_rows: DataFrame, listing: DataFrame) -> DataFrame:
 def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join of ``df`` to a one-row-per-key ``lookup`` on ``key``.
 
-    Rows with a NULL key cannot match; they skip the join instead of all
-    hashing to one shuffle partition. Hot non-NULL keys are left to
-    adaptive execution, which broadcasts a small lookup or splits skewed
-    partitions of a sort-merge join.
+    One scan of ``df``. Rows with a NULL key match nothing and keep NULLs.
+    A hot key (or many NULL keys, which all hash to one partition) is left
+    to adaptive execution, which broadcasts a small lookup or splits the
+    skewed partition of the sort-merge join.
     """
     value_columns = [c for c in lookup.columns if c != key]
-    matched = df.filter(F.col(key).isNotNull()).join(lookup, key, "left")
-    unmatched = df.filter(F.col(key).isNull())
-    for c in value_columns:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(lookup.schema[c].dataType))
-    return matched.select(*df.columns, *value_columns).unionByName(unmatched.select(*df.columns, *value_columns))
+    return df.join(lookup, key, "left").select(*df.columns, *value_columns)

@@ -33,12 +33,15 @@ def first_batch_rows(rows: DataFrame, keys: list[str], batch: Column, existing_k
     already in the table before the first batch.
     """
     tagged = rows.withColumn("_batch", batch)
-    keyed = tagged.filter(~null_key(keys))
+    candidates = tagged
     if existing_keys is not None:
-        keyed = keyed.join(existing_keys.select(*keys).filter(~null_key(keys)).distinct(), keys, "left_anti")
-    firsts = keyed.groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
-    kept = keyed.join(firsts, keys).filter(F.col("_batch") == F.col("_first_batch")).drop("_first_batch")
-    return kept.unionByName(tagged.filter(null_key(keys)))
+        known = existing_keys.select(*keys).filter(~null_key(keys)).distinct()
+        candidates = tagged.join(known, keys, "left_anti")
+    firsts = candidates.filter(~null_key(keys)).groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
+    # NULL keys find no first batch and are always kept; the left join reads
+    # the rows once.
+    joined = candidates.join(firsts, keys, "left")
+    return joined.filter(null_key(keys) | (F.col("_batch") == F.col("_first_batch"))).drop("_first_batch")
 
 
 def batch_counts(rows: DataFrame, kept: DataFrame, batch: Column) -> DataFrame:

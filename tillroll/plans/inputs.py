@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_basket_lines, clean_customer_lines, clean_product_lines
+from tillroll.sources.spread import spread
 
 BASKET_ROOT = "landing/sales/transactions"
 CUSTOMER_ROOT = "landing/sales/customers"
@@ -26,7 +27,7 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def json_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of the landed basket files whose path contains '.json'."""
-    return table(spark, source_dir, "basket_lines").filter(F.col("path").contains(".json"))
+    return spread(table(spark, source_dir, "basket_lines").filter(F.col("path").contains(".json")))
 
 
 def items(spark: SparkSession, source_dir: str, keep: list[str] | None = None) -> DataFrame:

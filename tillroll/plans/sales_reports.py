@@ -19,6 +19,7 @@ from tillroll.functions.text import dir_date, month_start, timestamp_from_text
 from tillroll.operators.baskets import BASKET_KEY, basket_rows, baskets, revenue
 from tillroll.operators.dimensions import customer_scores, left_lookup, product_lookup
 from tillroll.plans import inputs
+from tillroll.sinks.scratch import materialise
 
 RFM_AS_OF = _dt.date(2023, 1, 1)
 
@@ -382,7 +383,7 @@ def product_pairs(spark: SparkSession, source_dir: str, limit: int = 100, first_
     settles it. Only two numbers reach the driver per pass.
     """
     items = basket_rows(inputs.items(spark, source_dir)).filter(F.col("product_id").isNotNull())
-    basket_products = items.select(*BASKET_KEY, "product_id").distinct()
+    basket_products = materialise(spark, items.select(*BASKET_KEY, "product_id").distinct(), "basket-products")
     product_baskets = basket_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     ranked = product_baskets.orderBy(F.desc("_n")).limit(first_candidates).agg(F.min("_n")).first()[0]
     threshold = int(ranked or 0)

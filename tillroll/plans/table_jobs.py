@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv import is_blank
 from tillroll.functions.text import dir_date
 from tillroll.maintenance import retention
-from tillroll.operators.cleaning import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, TRANSACTION_COLUMNS, clean_basket_lines
+from tillroll.operators.cleaning import (
+    CUSTOMER_COLUMNS,
+    PRODUCT_COLUMNS,
+    TRANSACTION_COLUMNS,
+    clean_basket_lines,
+    clean_transactions,
+)
 from tillroll.operators.dimensions import with_file_order
 from tillroll.operators.ordered_merge import batch_counts, first_batch_rows
 from tillroll.plans import inputs
@@ -24,7 +30,8 @@ from tillroll.sinks import backfill, store
 from tillroll.sinks.catalog import save_table_if_absent as save_if_absent
 from tillroll.sinks.export import EXPORT_FORMATS, export_tables as export_all, read_export
 from tillroll.sources import paths as fs
-from tillroll.sources.json_lines import corrupt_lines
+from tillroll.sinks.scratch import materialise
+from tillroll.sources.json_lines import basket_records, corrupt_lines
 from tillroll.sources.tables import load_table
 
 CUTOFF = _dt.datetime(2022, 1, 1)
@@ -159,18 +166,16 @@ def load_reconciliation_by_day(spark: SparkSession, source_dir: str) -> DataFram
     Inserted rows follow a day-by-day insert-only load on date_of_purchase,
     computed for all days at once.
     """
-    lines = inputs.json_lines(spark, source_dir)
-    day = dir_date(F.col("path"))
-    read = lines.filter(~is_blank(F.col("line"))).groupBy(day.alias("dir_date")).agg(F.count(F.lit(1)).alias("lines"))
-    corrupt = corrupt_lines(lines, keep=["path"]).groupBy(day.alias("dir_date")).agg(
-        F.count(F.lit(1)).alias("corrupt_lines")
+    lines = inputs.json_lines(spark, source_dir).filter(~is_blank(F.col("line")))
+    records = materialise(spark, basket_records(lines, keep=["path"]).withColumn("dir_date", dir_date(F.col("path"))), "records")
+    read = records.groupBy("dir_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.col("_corrupt_record")).alias("corrupt_lines")
     )
-    items = clean_basket_lines(lines, keep=["path"]).withColumn("dir_date", day)
+    items = clean_transactions(records, keep=["dir_date"])
     kept = first_batch_rows(items, ["date_of_purchase"], F.col("dir_date"))
     counts = batch_counts(items, kept, F.col("dir_date")).withColumnRenamed("_batch", "dir_date")
     return (
-        read.join(corrupt, "dir_date", "left")
-        .join(counts, "dir_date", "left")
+        read.join(counts, "dir_date", "left")
         .na.fill(0, ["corrupt_lines", "source_rows", "inserted_rows", "skipped_rows"])
         .select(
             "dir_date",

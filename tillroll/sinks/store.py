@@ -380,13 +380,9 @@ def merge_insert_only(
     observed = Observation(f"merge_{uuid.uuid4().hex}")
     counted = aligned.observe(observed, F.count(F.lit(1)).alias("rows"))
     target_keys = spark.read.schema(target_schema).parquet(path).select(*keys)
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    # NULL-key rows never match, so they bypass the join (and cannot pile
-    # up in one shuffle partition).
-    new_rows = counted.filter(~null_key).join(target_keys, list(keys), "left_anti").select(*schema.fieldNames())
-    inserted = new_rows.unionByName(counted.filter(null_key))
+    # A left anti join keeps NULL-key rows (they match nothing) in one scan
+    # of the source; adaptive execution splits a skewed key partition.
+    inserted = counted.join(target_keys, list(keys), "left_anti").select(*schema.fieldNames())
     staging = _staging_dir(path)
     inserted.repartition(*keys).write.parquet(staging)
     source_rows = int(observed.get["rows"])

@@ -21,6 +21,7 @@ from tillroll.sources import paths as fs
 from tillroll.sources.csv_lines import read_csv
 from tillroll.sources.json_lines import parse_records, read_json, text_lines
 from tillroll.sources.listing import extension_of
+from tillroll.sources.spread import spread
 
 READERS = ("csv", "json")
 
@@ -90,7 +91,7 @@ def read_directory(
         )
         if pattern is not None:
             lines = lines.filter(_relative(qualified).rlike(pattern))
-        return parse_records(lines, json_fields, keep=keep)
+        return parse_records(spread(lines), json_fields, keep=keep)
     return read_paths(spark, selected, extension, columns, json_fields, keep)
 
 

@@ -1,0 +1,20 @@
+"""Spreading small scans over all cores before CPU-heavy parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's cores if its scan yields fewer tasks.
+
+    A small file with a single row group (or a handful of tiny files packed
+    into one split) is read by one task, and JSON parsing then runs on one
+    core. Inputs large enough to matter already yield more splits than
+    there are cores and are returned unchanged, so this never adds a shuffle
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
