@@ -23,9 +23,17 @@ _END_MARKER_JSON = '"\\u0001end-of-line"'
 
 
 def parse_line(line: Column) -> Column:
-    """VARIANT holding ``[parsed line, marker]``, or NULL if the line is not JSON."""
+    """VARIANT holding ``[parsed line, marker]``, or NULL if the line is not JSON.
+
+    The parse is guarded by an always-true test on the task number. That makes the
+    projection holding it non-deterministic, and the optimizer never
+    pushes a filter through such a projection: filters on parsed fields
+    (``customer_id IS NOT NULL`` and the like) then run on the one parse
+    result instead of being pushed below it, which would parse every line
+    a second time (and, for a small input, inside the single scan task).
+    """
     wrapped = F.concat(F.lit("["), line, F.lit("\n," + _END_MARKER_JSON + "]"))
-    return F.try_parse_json(wrapped)
+    return F.when(F.spark_partition_id() >= 0, F.try_parse_json(wrapped))
 
 
 def is_json_object(line: Column, parsed: Column) -> Column:
