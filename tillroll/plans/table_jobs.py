@@ -34,13 +34,15 @@ from tillroll.sinks.scratch import materialise
 from tillroll.sources.json_lines import basket_records, corrupt_lines
 from tillroll.sources.tables import load_table
 
-CUTOFF = _dt.datetime(2022, 1, 1)
+# Files landed before this instant form the first load; directories dated
+# before this day form the older batch.
+CUTOFF_UTC = "2022-01-01 00:00:00Z"
 CUTOFF_DATE = _dt.date(2022, 1, 1)
 
 
 def _landed_before(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items of files landed before the cutoff (UTC)."""
-    lines = inputs.json_lines(spark, source_dir).filter(F.col("landed_at") < F.lit(CUTOFF).cast("timestamp"))
+    lines = inputs.json_lines(spark, source_dir).filter(F.col("landed_at") < F.lit(CUTOFF_UTC).cast("timestamp"))
     return clean_basket_lines(lines)
 
 
