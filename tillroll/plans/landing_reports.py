@@ -242,3 +242,39 @@ def product_changes(spark: SparkSession, source_dir: str, old_file: str = "produ
     return both.filter(changed).select(
         "product_id", "old_description", "new_description", "old_category", "new_category"
     )
+
+
+def landing_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed basket file: its landing day and time, lines, blank and corrupt lines, item rows.
+
+    One row per ``.json`` file with recorded lines, for operating the feed:
+    a file with many corrupt lines or no items stands out, and the counts
+    reconcile with what a load of the file reads.
+    """
+    lines = inputs.json_lines(spark, source_dir)
+    parsed = lines.select(
+        "path",
+        "landed_at",
+        is_blank(F.col("line")).alias("_blank"),
+        J.parse_line(F.col("line")).alias("_parsed"),
+        "line",
+    ).withColumn("_object", J.is_json_object(F.col("line"), F.col("_parsed")))
+    basket = J.array_field(J.object_of(F.col("_parsed")), "basket")
+    per_file = parsed.groupBy("path").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_blank"), True)).alias("blank_lines"),
+        F.count(F.when(~F.col("_blank") & ~F.col("_object"), True)).alias("corrupt_lines"),
+        F.coalesce(F.sum(F.when(F.col("_object") & basket.isNotNull(), F.size(basket))), F.lit(0))
+        .cast("bigint")
+        .alias("item_rows"),
+    )
+    return per_file.select(
+        "path",
+        dir_date(F.col("path")).alias("dir_date"),
+        "landed_at",
+        "lines",
+        "blank_lines",
+        "corrupt_lines",
+        "item_rows",
+    )
