@@ -47,12 +47,6 @@ def read_customer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_csv_lines(inputs.table(spark, source_dir, "customer_lines"), CUSTOMER_COLUMNS)
 
 
-def corrupt_basket_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Basket lines that are not blank and not exactly one JSON object."""
-    lines = inputs.json_lines(spark, source_dir)
-    return corrupt_lines(lines, keep=["path", "line_no", "landed_at"]).select("path", "line_no", "line", "landed_at")
-
-
 def find_landed_files(
     spark: SparkSession, source_dir: str, root: str = inputs.BASKET_ROOT, pattern: str = ".json"
 ) -> DataFrame:

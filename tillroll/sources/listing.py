@@ -68,19 +68,3 @@ def find_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
 def extension_of(path: str) -> str:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return name.rsplit(".", 1)[-1].lower() if "." in name else ""
-
-
-def single_extension(spark: SparkSession, files: DataFrame, where: str) -> tuple[str, list[str]]:
-    """The one extension shared by a set of files, with their paths.
-
-    Raises when the selection is empty or mixes extensions. The path list
-    is what Spark's file index keeps on the driver anyway.
-    """
-    rows = files.select("path").collect()
-    selected = [r.path for r in rows]
-    if not selected:
-        raise FileNotFoundError(f"no file selected below {where}")
-    extensions = sorted({extension_of(p) for p in selected})
-    if len(extensions) != 1:
-        raise ValueError(f"files below {where} mix extensions {extensions}; read one format at a time")
-    return extensions[0], selected
