@@ -351,3 +351,18 @@ def test_retention_boundary(spark):
         "file_path string, table_path string, size_bytes long, modified_at timestamp",
     )
     assert [r.file_path for r in commit_log.expired_files(log, storage).collect()] == ["r169"]
+
+
+def test_large_csv_split_across_tasks_keeps_its_header(spark, scratch):
+    path = os.path.join(scratch, "big", "customers.csv")
+    rows = [f"C{i},{i % 10 + 1}" for i in range(20000)]
+    write(path, "customer_id,loyalty_score\n" + "\n".join(rows) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_csv(spark, path)
+        assert df.rdd.getNumPartitions() > 1 or spark.read.text(path).rdd.getNumPartitions() > 1
+        got = sorted((r.customer_id, r.loyalty_score) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted((f"C{i}", str(i % 10 + 1)) for i in range(20000))

@@ -44,6 +44,25 @@ def text_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
+def ordered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Lines of text files with ``line_order``, a key that sorts a file's lines in file order.
+
+    Spark's text source reads each split of a file in order, so the split's
+    start offset and a row id taken straight off the scan order the lines
+    without gathering a file in one task. (The row id is only an order: it
+    is not a line number.)
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")
+        ).alias("line_order"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Lines of text files with 1-based line numbers.
 
