@@ -366,3 +366,10 @@ def test_large_csv_split_across_tasks_keeps_its_header(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted((f"C{i}", str(i % 10 + 1)) for i in range(20000))
+
+
+def test_create_into_an_existing_empty_folder_keeps_the_folder(spark, scratch):
+    path = os.path.join(scratch, "t")
+    os.makedirs(path)
+    store.create_or_merge(spark, keyed(spark, [(1, "a")]), path, ["k"])
+    assert store.read_table(spark, path).collect() == [(1, "a")]

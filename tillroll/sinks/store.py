@@ -281,12 +281,15 @@ def write_table(
         retired_log.write.parquet(pending)
         removed = spark.read.schema(LOG_SCHEMA).parquet(pending)
         fs.rename(spark, path, f"{meta_dir(path)}/retired/v{version:08d}-{uuid.uuid4().hex[:8]}")
-    elif fs.exists(spark, path):
-        fs.delete(spark, path, recursive=True)  # an empty directory left for this table
-    fs.rename(spark, staging, path)
-    for leftover in fs.list_files(spark, path):
-        if not leftover[0].rsplit("/", 1)[-1].startswith("part-"):
-            fs.delete(spark, leftover[0])
+    if fs.exists(spark, path):
+        # An empty folder already stands at the path: fill it with the staged files.
+        fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
+        fs.delete(spark, staging, recursive=True)
+    else:
+        fs.rename(spark, staging, path)
+        for leftover in fs.list_files(spark, path):
+            if not leftover[0].rsplit("/", 1)[-1].startswith("part-"):
+                fs.delete(spark, leftover[0])  # commit markers and checksums of the staged write
     _append_log(
         spark,
         path,

@@ -160,7 +160,8 @@ def read_json(
     Without a schema the schema is inferred from the whole input (not a
     sample); numbers infer as ``bigint``/``double`` unless
     ``primitives_as_string``. A malformed line becomes a row of NULLs with
-    its text in ``_corrupt_record``.
+    its text in ``_corrupt_record`` (Spark would keep the fields it parsed
+    before the error; they are cleared here).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = (
@@ -171,4 +172,14 @@ def read_json(
     )
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(paths)
+    df = reader.json(paths)
+    if CORRUPT not in df.columns:
+        # No malformed line: keep the column anyway so the schema is stable.
+        return df.withColumn(CORRUPT, F.lit(None).cast("string"))
+    corrupt = F.col(CORRUPT).isNotNull()
+    return df.select(
+        *[
+            F.col(c) if c == CORRUPT else F.when(~corrupt, F.col(c)).alias(c)
+            for c in df.columns
+        ]
+    )
