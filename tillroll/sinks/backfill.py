@@ -77,6 +77,9 @@ def load_in_order(
         kept.repartitionByRange(partitions, "_batch", F.xxhash64(*keys))
         .select(*schema.fieldNames(), "_batch")
         .write.partitionBy("_batch")
+        # Staged output is moved into the table afterwards, so the cheaper
+        # committer (task output renamed straight into place) is enough.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .parquet(output)
     )
     # File names, sizes and row counts of the staged files, from one job
