@@ -373,3 +373,18 @@ def test_create_into_an_existing_empty_folder_keeps_the_folder(spark, scratch):
     os.makedirs(path)
     store.create_or_merge(spark, keyed(spark, [(1, "a")]), path, ["k"])
     assert store.read_table(spark, path).collect() == [(1, "a")]
+
+
+def test_vacuum_removes_only_expired_retired_files(spark, scratch):
+    path = os.path.join(scratch, "t")
+    store.write_table(spark, keyed(spark, [(1, "a")]), path, ["k"])
+    store.write_table(spark, keyed(spark, [(2, "b")]), path, ["k"])
+    from tillroll.maintenance import retention
+
+    later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=200)
+    assert retention.vacuum(spark, path, as_of=later).count() > 0
+    assert os.listdir(os.path.join(store.meta_dir(path), "retired"))  # reported, nothing deleted
+    retention.vacuum(spark, path, as_of=later, delete=True)
+    assert os.listdir(os.path.join(store.meta_dir(path), "retired")) == []
+    assert store.read_table(spark, path).collect() == [(2, "b")]
+    assert retention.vacuum(spark, path, as_of=later).count() == 0

@@ -78,11 +78,38 @@ def vacuum(
 ) -> DataFrame:
     """Report, and when ``delete`` is set remove, a stored table's expired files.
 
-    Returns the expired files found. Only files of the table's own storage
-    areas are ever deleted, never live data.
+    Returns the expired files found. Only files of the table's own retired
+    and staging areas can expire, never live data. A retired version or a
+    stopped write sits in a folder of its own; when every file of such a
+    folder has expired the folder goes in one call, so the driver makes one
+    call per folder rather than per file.
     """
     expired = expired_files(spark, path, retention_hours, as_of)
-    if delete:
-        for row in expired.select("location").collect():
-            fs.delete(spark, row.location)
-    return expired
+    if not delete:
+        return expired
+    # The expired set is fixed before anything is deleted (the listing it
+    # comes from is read lazily and would change under the deletion).
+    found = expired.collect()
+    doomed = {r.location for r in found}
+    marked = spark.createDataFrame([(location,) for location in sorted(doomed)], "location string").withColumn(
+        "_expired", F.lit(1)
+    )
+    folder_of = F.regexp_extract(F.col("location"), r"^(.*)/[^/]*$", 1)
+    per_folder = (
+        storage_listing(spark, path)
+        .select("location")
+        .join(marked, "location", "left")
+        .groupBy(folder_of.alias("folder"))
+        .agg(F.count(F.lit(1)).alias("files"), F.count("_expired").alias("expired"))
+    )
+    data_folder = fs.qualify(spark, path).rstrip("/")
+    whole = {
+        r.folder
+        for r in per_folder.filter((F.col("files") == F.col("expired")) & (F.col("folder") != data_folder)).collect()
+    }
+    for folder in sorted(whole):
+        fs.delete(spark, folder, recursive=True)
+    for location in sorted(doomed):
+        if location.rsplit("/", 1)[0] not in whole:
+            fs.delete(spark, location)
+    return spark.createDataFrame(found, expired.schema)

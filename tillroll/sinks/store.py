@@ -428,3 +428,17 @@ def committed_writer_versions(spark: SparkSession, path: str, writer: str) -> se
         return set()
     rows = log.filter(F.col("writer") == writer).select("writer_version").distinct().collect()
     return {int(r.writer_version) for r in rows}
+
+
+def is_committed(spark: SparkSession, path: str, writer: str, writer_version: int) -> bool:
+    """Whether an idempotent writer's version is already in the log.
+
+    The equality filters reach the Parquet scan, whose statistics skip the
+    log files that cannot hold the pair, so the check stays cheap as the
+    log grows.
+    """
+    log = read_log(spark, path)
+    if log is None:
+        return False
+    hit = log.filter((F.col("writer") == writer) & (F.col("writer_version") == writer_version)).limit(1)
+    return not hit.isEmpty()

@@ -55,7 +55,7 @@ def apply_batch(
     keys: tuple[str, ...] = ("date_of_purchase",),
 ) -> None:
     """Apply one micro-batch of basket lines to the table, at most once per batch id."""
-    if batch_id in store.committed_writer_versions(spark, table_path, writer):
+    if store.is_committed(spark, table_path, writer, batch_id):
         return
     lines = lines.persist()
     try:
