@@ -1,0 +1 @@
+"""Commit-log reports, history and retention of stored tables."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, transforms, baskets, dimension lookups, ordered merges, profiles."""

@@ -1,0 +1 @@
+"""Writers: keyed tables with a commit log, ordered multi-batch loads, exports, catalog tables."""

@@ -1,0 +1 @@
+"""Readers: file listings, JSON lines, CSV by header, one reader per extension, stored tables."""

@@ -1,0 +1 @@
+"""The basket ingest as a Structured Streaming job."""
