@@ -67,7 +67,7 @@ def _spans(flags: np.ndarray, length: int) -> list[dict]:
 
 
 def _repeated_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
-    """``piece`` and ``spans`` of distinct pieces (``anchor``, ``n_of_anchor``, ``piece``, ``copies``, ``data``) with repeated strings."""
+    """``anchor``, ``piece`` and ``spans`` of distinct pieces (``anchor``, ``n_of_anchor``, ``piece``, ``copies``, ``data``) with repeated strings."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     total = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1))
@@ -76,22 +76,23 @@ def _repeated_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
         flags = repeated_starts(table["data"].to_pylist(), length)
         # All strings of a piece with copies occur elsewhere.
         spans = [_spans(f | (copies > 1), length) for f, copies in zip(flags, table["copies"].to_pylist())]
-        return pa.table({"piece": table["piece"], "spans": pa.array(spans, kind)})
+        return pa.table({"anchor": table["anchor"], "piece": table["piece"], "spans": pa.array(spans, kind)})
 
     few = pieces.filter(F.col("n_of_anchor") <= SHARD_PIECES).withColumn("shard", shard)
-    compared = few.groupBy("shard").applyInArrow(compare, f"piece binary, spans {_SPANS}")
+    compared = few.groupBy("shard").applyInArrow(compare, f"anchor long, piece long, spans {_SPANS}")
 
     def split(batches):
         for batch in batches:
-            for piece, copies, data in zip(*(batch.column(c).to_pylist() for c in ("piece", "copies", "data"))):
+            for anchor, piece, copies, data in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "copies", "data"))):
                 starts = range(len(data) - length + 1)
                 strings = [xxhash.xxh3_128_digest(data[i : i + length]) for i in starts]
-                yield pa.RecordBatch.from_arrays([pa.array([piece] * len(starts), pa.binary()), pa.array(starts, pa.int64()), pa.array([copies] * len(starts), pa.int64()), pa.array(strings, pa.binary())], ["piece", "start", "copies", "string"])
+                numbers = [pa.array(c, pa.int64()) for c in ([anchor] * len(starts), [piece] * len(starts), starts, [copies] * len(starts))]
+                yield pa.RecordBatch.from_arrays([*numbers, pa.array(strings, pa.binary())], ["anchor", "piece", "start", "copies", "string"])
 
-    strings = pieces.filter(F.col("n_of_anchor") > SHARD_PIECES).mapInArrow(split, "piece binary, start long, copies long, string binary")
+    strings = pieces.filter(F.col("n_of_anchor") > SHARD_PIECES).mapInArrow(split, "anchor long, piece long, start long, copies long, string binary")
     twice = strings.groupBy("string").agg(F.sum("copies").alias("_n")).filter("_n > 1").drop("_n")
     span = F.struct(F.col("start"), (F.col("start") + length).alias("end"))
-    single = strings.join(twice, "string").groupBy("piece").agg(F.collect_list(span).alias("spans"))
+    single = strings.join(twice, "string").groupBy("anchor", "piece").agg(F.collect_list(span).alias("spans"))
     return compared.unionByName(single).filter(F.size("spans") > 0)
 
 
@@ -116,11 +117,11 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
                 data = (text or "").encode()
                 pieces = anchored_pieces(data, length)
                 rows += [row] * len(pieces)
-                found += [(a, n, anchor, xxhash.xxh3_128_digest(data[a : a + n + length - 1])) for a, n, anchor in pieces]
-            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                found += [(a, n, anchor, xxhash.xxh3_64_intdigest(data[a : a + n + length - 1]) - (1 << 63)) for a, n, anchor in pieces]
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64()] * 4)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *columns], ["row", "start", "n", "anchor", "piece"])
 
-    pieces = stored(texts.select("row", "text").mapInArrow(cut, "row long, start long, n long, anchor long, piece binary"), "pieces")
+    pieces = stored(texts.select("row", "text").mapInArrow(cut, "row long, start long, n long, anchor long, piece long"), "pieces")
     distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("n_of_anchor"), F.sum("copies").alias("_n")).filter("_n > 1").drop("_n")
     wanted = distinct.join(anchors, "anchor").select("at.row", F.struct("at.start", "at.n", "anchor", "n_of_anchor", "piece", "copies").alias("w"))
@@ -134,12 +135,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
                     w["data"] = data[w["start"] : w["start"] + w["n"] + length - 1]
                 yield pa.RecordBatch.from_pylist(wanted, schema)
 
-    schema = pa.schema([("anchor", pa.int64()), ("n_of_anchor", pa.int64()), ("piece", pa.binary()), ("copies", pa.int64()), ("data", pa.binary())])
-    sliced = with_text.select("text", "wanted").mapInArrow(slice_texts, "anchor long, n_of_anchor long, piece binary, copies long, data binary")
+    schema = pa.schema([("anchor", pa.int64()), ("n_of_anchor", pa.int64()), ("piece", pa.int64()), ("copies", pa.int64()), ("data", pa.binary())])
+    sliced = with_text.select("text", "wanted").mapInArrow(slice_texts, "anchor long, n_of_anchor long, piece long, copies long, data binary")
     repeated = _repeated_in_pieces(stored(sliced, "shared-pieces"), length)
 
     shift = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
-    spans = pieces.select("row", "start", "piece").join(repeated, "piece").groupBy("row").agg(F.flatten(F.collect_list(shift)).alias("spans"))
+    spans = pieces.select("row", "start", "anchor", "piece").join(repeated, ["anchor", "piece"]).groupBy("row").agg(F.flatten(F.collect_list(shift)).alias("spans"))
 
     def remove(batches):
         for batch in batches:
