@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: at the start of the line or after a comma, either a quoted
-# field or a run of anything but commas. A single left-to-right scan.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after a comma: either a quoted field or a run of anything but
+# commas. The scan never steps back into a quoted field, whatever its length.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
     """Raw fields of a CSV line, quotes still in place; empty fields are kept."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -59,7 +59,7 @@ def timestamp_from_text(text: Column) -> Column:
     )
     return F.when(
         text.rlike(_TIMESTAMP_TEXT),
-        F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        normalised.try_cast("timestamp_ntz"),
     )
 
 

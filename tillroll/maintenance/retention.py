@@ -63,10 +63,12 @@ def expired_files(
     if log is None:
         raise FileNotFoundError(f"no load history for {path}")
     log = log.filter(F.col("action").isin("add", "remove"))
-    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     listing = storage_listing(spark, path)
     expired = commit_log.expired_files(log, listing.drop("location"), retention_hours, as_of)
-    return expired.join(listing.select("file_path", "location"), "file_path")
+    # Files in the data folder hold rows of the table, logged or not; only the other areas can expire.
+    away = F.col("location").contains(f"{store.meta_dir(path).rsplit('/', 1)[-1]}/")
+    return expired.join(listing.filter(away).select("file_path", "location"), "file_path")
 
 
 def vacuum(

@@ -8,7 +8,7 @@ present. So the table that a long sequence of loads would build is one
 grouped ``min`` per key and a join, with no loop over batches.
 
 The key join is an equi-join on the key columns: adaptive execution splits
-a hot key's partition, and NULL keys skip the join entirely.
+a hot key's partition, and rows with a NULL key don't enter the join.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ def null_key(keys: list[str]) -> Column:
     return condition
 
 
+def spread_key(keys: list[str], columns: list[str]) -> Column:
+    """Hash by which rows of one key stay together, while rows with a NULL key are spread by all their columns."""
+    return F.when(null_key(keys), F.xxhash64(*columns)).otherwise(F.xxhash64(*keys))
+
+
 def first_batch_rows(rows: DataFrame, keys: list[str], batch: Column, existing_keys: DataFrame | None = None) -> DataFrame:
     """Rows that ordered insert-only merges would insert, with ``_batch`` kept.
 
@@ -38,10 +43,9 @@ def first_batch_rows(rows: DataFrame, keys: list[str], batch: Column, existing_k
         known = existing_keys.select(*keys).filter(~null_key(keys)).distinct()
         candidates = tagged.join(known, keys, "left_anti")
     firsts = candidates.filter(~null_key(keys)).groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
-    # NULL keys find no first batch and are always kept; the left join reads
-    # the rows once.
-    joined = candidates.join(firsts, keys, "left")
-    return joined.filter(null_key(keys) | (F.col("_batch") == F.col("_first_batch"))).drop("_first_batch")
+    joined = candidates.filter(~null_key(keys)).join(firsts, keys)
+    first = joined.filter(F.col("_batch") == F.col("_first_batch")).select(*candidates.columns)
+    return first.unionByName(candidates.filter(null_key(keys)))
 
 
 def batch_counts(rows: DataFrame, kept: DataFrame, batch: Column) -> DataFrame:

@@ -8,6 +8,7 @@ so the folder outlives the returned DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ def create_or_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     commits = []
     for df in loads:
         commits.append(store.create_or_merge(spark, df, path, ["date_of_purchase"]))
-        retention.expired_files(spark, path)
+        retention.expired_files(spark, path).count()
     rows = [(c.version, c.operation, ",".join(c.keys), c.source_rows, c.inserted_rows) for c in commits]
     history = spark.createDataFrame(rows, "version bigint, operation string, keys string, source_rows bigint, inserted_rows bigint")
     return history
@@ -116,7 +117,7 @@ def export_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def save_table_if_absent(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
     """Customer rows saved as a catalog table; a second save under the same name does nothing."""
-    name = name or "customer_table"
+    name = name or f"customer_table_{uuid.uuid4().hex[:8]}"
     save_if_absent(spark, inputs.customer_rows(spark, source_dir), name)
     save_if_absent(spark, inputs.product_rows(spark, source_dir), name)
     return spark.table(name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ordered_merge import first_batch_rows
+from tillroll.operators.ordered_merge import first_batch_rows, spread_key
 from tillroll.sinks import store
 from tillroll.sources import paths as fs
 
@@ -51,7 +51,8 @@ def load_in_order(
     # later pass (batch list, counts, range sampling, the merge itself)
     # reads that columnar copy, which also survives lost executors.
     staging = f"{store.meta_dir(path)}/staging/{uuid.uuid4().hex}"
-    rows.select(*columns, batch.alias("_b")).write.parquet(f"{staging}/input")
+    homeless = F.raise_error(F.concat(F.lit("a row belongs to no batch: "), F.to_json(F.struct(*rows.columns))))
+    rows.select(*columns, F.when(batch.isNotNull(), batch).otherwise(homeless).alias("_b")).write.parquet(f"{staging}/input")
     staged_input = spark.read.parquet(f"{staging}/input")
 
     # The batches are the loads to record: one small row per batch.
@@ -62,7 +63,7 @@ def load_in_order(
     batches = [r._b for r in per_batch]
     source_counts = {i: int(r.n) for i, r in enumerate(per_batch)}
     index = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], staged_input.select("_b").schema.add("_batch_no", T.IntegerType()))
-    numbered = staged_input.join(F.broadcast(index), "_b").select(*columns, "_batch_no")
+    numbered = staged_input.join(index, "_b").select(*columns, "_batch_no")
     schema = numbered.drop("_batch_no").schema
     existing = None
     if exists:
@@ -71,10 +72,11 @@ def load_in_order(
         existing = spark.read.schema(target).parquet(path).select(*keys)
     kept = first_batch_rows(numbered, keys, F.col("_batch_no"), existing).drop("_batch_no")
 
-    partitions = write_partitions or spark.sparkContext.defaultParallelism
+    # Without a given number, adaptive execution sizes the partitions by their data.
+    partitions = [write_partitions] if write_partitions else []
     output = f"{staging}/output"
     (
-        kept.repartitionByRange(partitions, "_batch", F.xxhash64(*keys))
+        kept.repartitionByRange(*partitions, "_batch", spread_key(keys, schema.fieldNames()))
         .select(*schema.fieldNames(), "_batch")
         .write.partitionBy("_batch")
         # Staged output is moved into the table afterwards, so the cheaper
@@ -109,8 +111,11 @@ def load_in_order(
     commits = []
     log_rows = []
     now = store._now()
+    added_to: dict[int, list[tuple[str, int, int]]] = {}
+    for number, name, _, size, n in files:
+        added_to.setdefault(number, []).append((f"b{number:06d}-{name}", size, n))
     for number in range(len(batches)):
-        added = [(f"b{number:06d}-{name}", size, n) for b, name, _, size, n in files if b == number]
+        added = added_to.get(number, [])
         operation = "WRITE" if (number == 0 and not exists) else "MERGE"
         version = base_version + number
         entry = store._commit_rows(

@@ -27,10 +27,19 @@ def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
     return False
 
 
+# Values keep their spaces, quotes and line breaks when read back.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _reader(spark: SparkSession, format: str):
+    reader = spark.read.format(format)
+    return reader.options(**_CSV, multiLine="true") if format == "csv" else reader
+
+
 def _writer(df: DataFrame, format: str):
     writer = df.write.format(format).mode("overwrite")
     if format == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**_CSV)
     return writer
 
 
@@ -48,10 +57,7 @@ def export_table(spark: SparkSession, df: DataFrame, path: str, format: str = "p
     if fs.exists(spark, path) and _reads_from(spark, df, path):
         staging = path.rstrip("/") + f".staging-{uuid.uuid4().hex}"
         _writer(df, format).save(staging)
-        reader = spark.read.format(format).schema(df.schema)
-        if format == "csv":
-            reader = reader.option("header", "true")
-        _writer(reader.load(staging), format).save(path)
+        _writer(_reader(spark, format).schema(df.schema).load(staging), format).save(path)
         fs.delete(spark, staging, recursive=True)
     else:
         _writer(df, format).save(path)
@@ -68,9 +74,7 @@ def export_tables(spark: SparkSession, tables: list[tuple[DataFrame, str, str]])
 
 def read_export(spark: SparkSession, path: str, format: str, schema=None) -> DataFrame:
     """Read back an export from its path alone."""
-    reader = spark.read.format(format.lower())
+    reader = _reader(spark, format.lower())
     if schema is not None:
         reader = reader.schema(schema)
-    if format.lower() == "csv":
-        reader = reader.option("header", "true")
     return reader.load(path)

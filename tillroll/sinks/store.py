@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.ordered_merge import spread_key
 from tillroll.sources import paths as fs
 
 LOG_SCHEMA = T.StructType(
@@ -141,9 +142,36 @@ class TableState:
     schema: T.StructType | None
 
 
+def _restore_retired(spark: SparkSession, path: str, version: int) -> None:
+    """Bring back the data folder that a stopped replace retired without putting the new one in place."""
+    if fs.exists(spark, path):
+        return
+    for folder in fs.list_dirs(spark, f"{meta_dir(path)}/retired"):
+        if folder.rsplit("/", 1)[-1].startswith(f"v{version + 1:08d}-"):
+            fs.rename(spark, folder, path)
+            return
+
+
+def _set_aside_unlogged(spark: SparkSession, path: str) -> None:
+    """Move data files that a stopped merge left without a log row to the staging area, so that a retry adds their rows once."""
+    listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p, _, _ in fs.list_files(spark, path)], "file_path string")
+    logged = read_log(spark, path).filter(F.col("action") == "add").select("file_path")
+    names = [r.file_path for r in listed.filter(F.col("file_path").rlike("^[^_.]")).join(logged, "file_path", "left_anti").collect()]
+    if names:
+        aside = _staging_dir(path)
+        fs.mkdirs(spark, aside)
+        fs.move_files(spark, [(f"{path.rstrip('/')}/{name}", f"{aside}/{name}") for name in names])
+
+
 def table_state(spark: SparkSession, path: str) -> TableState:
-    """Existence, latest version and schema of a stored table, from one log read."""
+    """Existence, latest version and schema of a stored table, from one log read.
+
+    What a stopped load left half done is put right first.
+    """
     version, schema_json = _log_summary(spark, path)
+    if version is not None:
+        _restore_retired(spark, path, version)
+        _set_aside_unlogged(spark, path)
     if version is not None:
         return TableState(True, version, T.StructType.fromJson(json.loads(schema_json)))
     if not table_exists(spark, path):
@@ -181,7 +209,7 @@ def _append_log(spark: SparkSession, path: str, rows: list[tuple], removed: Data
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def _commit_rows(
@@ -280,13 +308,19 @@ def write_table(
         pending = f"{meta_dir(path)}/pending/{uuid.uuid4().hex}"
         retired_log.write.parquet(pending)
         removed = spark.read.schema(LOG_SCHEMA).parquet(pending)
-        fs.rename(spark, path, f"{meta_dir(path)}/retired/v{version:08d}-{uuid.uuid4().hex[:8]}")
+        retired = f"{meta_dir(path)}/retired/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        fs.rename(spark, path, retired)
     if fs.exists(spark, path):
         # An empty folder already stands at the path: fill it with the staged files.
         fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
         fs.delete(spark, staging, recursive=True)
     else:
-        fs.rename(spark, staging, path)
+        try:
+            fs.rename(spark, staging, path)
+        except Exception:
+            if exists:
+                fs.rename(spark, retired, path)
+            raise
         for leftover in fs.list_files(spark, path):
             if not leftover[0].rsplit("/", 1)[-1].startswith("part-"):
                 fs.delete(spark, leftover[0])  # commit markers and checksums of the staged write
@@ -387,7 +421,7 @@ def merge_insert_only(
     # of the source; adaptive execution splits a skewed key partition.
     inserted = counted.join(target_keys, list(keys), "left_anti").select(*schema.fieldNames())
     staging = _staging_dir(path)
-    inserted.repartition(*keys).write.parquet(staging)
+    inserted.repartition(spread_key(list(keys), inserted.columns)).write.parquet(staging)
     source_rows = int(observed.get["rows"])
     added = _staged_files(spark, staging)
     fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
@@ -416,6 +450,11 @@ def create_or_merge(
     """
     keys = _check_keys(keys, df.columns)
     state = table_state(spark, path)
+    if state.exists and state.version is None:
+        # A create that stopped before its log row: its files are whole, so it is recorded now.
+        files = _staged_files(spark, path)
+        _append_log(spark, path, _commit_rows(path, 0, "WRITE", keys, sum(n for _, _, n in files), files, state.schema, None, None, _now()))
+        state = table_state(spark, path)
     if state.exists:
         return merge_insert_only(spark, df, path, keys, evolve_schema, writer, writer_version, state)
     return write_table(spark, df, path, keys, writer, writer_version, state)
