@@ -14,5 +14,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executors don't bring its whole lineage back.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
