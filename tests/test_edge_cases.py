@@ -73,6 +73,13 @@ def test_folder_selection_skips_hidden_files_and_keeps_no_directory_column(spark
     assert df.count() == 1
 
 
+def test_folder_and_file_names_with_spaces_are_read(spark, scratch):
+    write(f"{scratch}/in/new customers/part 1.csv", "customer_id,loyalty_score\nC1,3\n")
+    write(f"{scratch}/in/new customers/50%25 off.csv", "customer_id,loyalty_score\nC2,4\n")
+    rows = read_directory(spark, f"{scratch}/in", pattern=r"new customers/.*\.csv$")
+    assert sorted(r.customer_id for r in rows.collect()) == ["C1", "C2"]
+
+
 # -- JSON -----------------------------------------------------------------------------
 
 

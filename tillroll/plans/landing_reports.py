@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.functions import json as J
 from tillroll.functions.csv import is_blank
@@ -94,7 +95,8 @@ def landing_lag_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of days between purchase date and landing directory date."""
     dated = _dated_objects(spark, source_dir).filter(F.col("pdate").isNotNull() & F.col("dir_date").isNotNull())
     lagged = dated.select(F.datediff("dir_date", "pdate").alias("lag_days"))
-    total = lagged.select(F.count(F.lit(1))).scalar()
+    # One row per number of days is left when the total is taken.
+    total = F.sum("lines").over(Window.partitionBy())
     return lagged.groupBy("lag_days").agg(F.count(F.lit(1)).alias("lines")).select(
         "lag_days", "lines", (F.col("lines") / total).alias("share")
     )
@@ -155,7 +157,7 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
     copy_lines = lines.select("path", "line_no", "line").join(candidates.select("path", "original_path"), "path")
     original_lines = lines.select(
         F.col("path").alias("original_path"), "line_no", F.col("line").alias("_original_line")
-    )
+    ).join(candidates.select("original_path"), "original_path", "left_semi")
     matching = (
         copy_lines.join(original_lines, ["original_path", "line_no"])
         .filter(F.col("line") == F.col("_original_line"))

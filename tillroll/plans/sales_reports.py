@@ -363,12 +363,10 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str, share: float = 0
     one row per product, so exact counts cost no more than a sketch here;
     they satisfy any approximation bound.
     """
-    items = inputs.items(spark, source_dir)
-    total = items.select(F.count(F.lit(1))).scalar()
-    counts = items.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("est_items")
-    )
-    return counts.filter(F.col("est_items") >= total * F.lit(share))
+    counts = inputs.items(spark, source_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("est_items"))
+    # The total adds up the same counts, so Spark reuses their shuffle and reads the input once.
+    total = counts.select(F.sum("est_items")).scalar()
+    return counts.filter(F.col("product_id").isNotNull() & (F.col("est_items") >= total * F.lit(share)))
 
 
 def product_pairs(spark: SparkSession, source_dir: str, limit: int = 100, first_candidates: int = 64) -> DataFrame:

@@ -12,7 +12,7 @@ do not become columns.
 from __future__ import annotations
 
 import re
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +69,11 @@ def read_directory(
     qualified = fs.qualify(spark, root).rstrip("/")
     listed = spark.read.option("recursiveFileLookup", "true").text(root)
     base = urlparse(qualified).path.rstrip("/") + "/"
+    # Spark lists its input files URL-encoded, but readers take plain paths.
     selected = [
-        f
+        unquote(f)
         for f in listed.inputFiles()
-        if pattern is None or re.search(pattern, urlparse(f).path[len(base):]) is not None
+        if pattern is None or re.search(pattern, unquote(urlparse(f).path)[len(base):]) is not None
     ]
     if not selected:
         raise FileNotFoundError(f"no file selected below {root}")
