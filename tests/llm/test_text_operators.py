@@ -158,13 +158,13 @@ def test_token_store(spark, docs, empty, texts, scratch):
     assert read_documents(spark, f"{scratch}/b").count() == 0
 
 
-@pytest.mark.parametrize("block", [1, 7, 1000])
-def test_token_counts(spark, scratch, block):
+@pytest.mark.parametrize("block, id_bytes", [(1, 4), (7, 4), (7, 2), (1000, 2)])
+def test_token_counts(spark, scratch, block, id_bytes):
     files = {"a": [5, 5, 0, 0, 7, 0], "b": [1] * 30, "c": [], "d": [0], "e": [4] * 20 + [0, 9]}
     for name, ids in files.items():
         with storage.new_file(f"{scratch}/{name}") as out:
-            out.write(np.array(ids, "<u4").tobytes())
-    found = count_documents(spark, list_token_files(spark, scratch), 0, block).orderBy("file", "document").collect()
+            out.write(np.array(ids, f"<u{id_bytes}").tobytes())
+    found = count_documents(spark, list_token_files(spark, scratch), 0, block, id_bytes).orderBy("file", "document").collect()
     shown = [(r.file[-1], r.document, r.start, r.n_tokens, r.complete) for r in found]
     assert shown == [("a", 0, 0, 3, True), ("a", 1, 3, 1, True), ("a", 2, 4, 2, True), ("b", 0, 0, 30, False), ("d", 0, 0, 1, True), ("e", 0, 0, 21, True), ("e", 1, 21, 1, False)]
 

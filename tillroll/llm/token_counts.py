@@ -1,7 +1,7 @@
 """Documents and their lengths from flat token files that have no index.
 
-A flat file is a row of unsigned 32-bit ids in which an end-of-document id
-closes each document. The files are cut into blocks. Tasks search their
+A flat file is a row of unsigned ids of 16 or 32 bits in which an end-of-document
+id closes each document. The files are cut into blocks. Tasks search their
 blocks for the end id with vector operations, and a running maximum over the
 blocks of a file tells each block where its first document began.
 """
@@ -19,19 +19,24 @@ from tillroll.llm import storage
 BLOCK_TOKENS = 1 << 22
 
 
-def count_documents(spark: SparkSession, files: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_documents(
+    spark: SparkSession, files: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS, id_bytes: int = 4
+) -> DataFrame:
     """One row per document of flat token files.
 
-    ``files`` holds the columns ``file`` (URI) and ``size`` (bytes). Returns
+    ``files`` holds the columns ``file`` (URI) and ``size`` (bytes); an id takes
+    ``id_bytes`` little-endian bytes, 2 or 4. Returns
     ``file``, ``document`` (its number in the file, from 0), ``start`` (place
     of its first id in the file), ``n_tokens`` (its end id included) and
     ``complete`` (false for ids after the last end id of a file). An empty
     file has no documents; adjacent end ids make documents of one token. A
-    size that is no multiple of four bytes is an error; files listed twice are
+    size that is no whole number of ids is an error; files listed twice are
     counted once. Documents may span any number of blocks.
     """
+    if id_bytes not in (2, 4):
+        raise ValueError(f"ids take 2 or 4 bytes, not {id_bytes}")
     odd = F.raise_error(F.concat(F.lit("not a flat token file: "), "file"))
-    total = F.when(F.col("size") % 4 == 0, (F.col("size") / 4).cast("long")).otherwise(odd)
+    total = F.when(F.col("size") % id_bytes == 0, (F.col("size") / id_bytes).cast("long")).otherwise(odd)
     starts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(block_tokens).cast("long"))
     blocks = (
         files.select("file", "size")
@@ -45,7 +50,7 @@ def count_documents(spark: SparkSession, files: DataFrame, end_id: int, block_to
 
     def ends_of(file: str, at: int, total: int) -> np.ndarray:
         """Places right after the end ids of a block."""
-        ids = np.frombuffer(storage.read_range(file, 4 * at, 4 * min(block_tokens, total - at)), "<u4")
+        ids = np.frombuffer(storage.read_range(file, id_bytes * at, id_bytes * min(block_tokens, total - at)), f"<u{id_bytes}")
         return np.flatnonzero(ids == end_id) + at + 1
 
     def summarise(batches):
