@@ -25,6 +25,7 @@ from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import group_near_duplicates, shingles
 from tillroll.llm.queries import default_tokenizer
 from tillroll.llm.suffix_array import permuted_common_prefixes, repeated_starts, suffix_array
+from tillroll.llm.text_blocks import text_blocks, unpack
 from tillroll.llm.token_counts import count_documents, list_token_files
 from tillroll.llm.token_store import Codes, pack, read_documents, read_token, write_token_store
 from tillroll.llm.vector_search import top_k
@@ -254,6 +255,18 @@ def test_repeated_text(docs, empty, texts, monkeypatch, pieces):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 1000, 1 << 20])
+def test_text_blocks_hold_every_row_once(docs, empty, size):
+    chosen = docs.select("doc_id", "text")
+    blocks = text_blocks(chosen, size).collect()
+    assert len({b.block for b in blocks}) == len(blocks)
+    tables = [unpack(b.rows) for b in blocks]
+    assert all(t.num_rows == 1 or sum(len((x or "").encode()) for x in t["text"].to_pylist()) <= size for t in tables)
+    found = [(row["doc_id"], row["text"]) for t in tables for row in t.to_pylist()]
+    assert Counter(found) == Counter(map(tuple, chosen.collect()))
+    assert text_blocks(empty.select("doc_id", "text"), size).count() == 0
+
+
 def test_mixing(spark, docs, empty):
     rng = random.Random(8)
     rows = [(i, " w" * rng.randrange(0, 30), rng.choice(["a", "b", "b", "b", "b", None])) for i in range(3000)]

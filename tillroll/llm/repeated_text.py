@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.stages import stored
 from tillroll.llm.suffix_array import repeated_starts
+from tillroll.llm.text_blocks import text_blocks, unpack
 from tillroll.llm.words import mix
 
 #: Bytes of text in a shard, on average.
 SHARD_BYTES = 2_000_000
 
+#: Bytes of text that are cut into pieces, or have passages removed, at once.
+BLOCK_BYTES = 1 << 22
+
 #: Different pieces of one anchor that share a shard. The strings of more frequent anchors are compared one by one across the cluster.
 SHARD_PIECES = 4_000
 
@@ -60,6 +64,10 @@ def anchored_pieces(data: bytes, length: int) -> list[tuple[int, int, int]]:
     return list(zip(starts.tolist(), np.diff(starts, append=n).tolist(), anchors[places[starts]].view(np.int64).tolist()))
 
 
+def _encoded(rows: pa.Table) -> list[bytes]:
+    return [text or b"" for text in rows["text"].cast(pa.binary()).to_pylist()]
+
+
 def _spans(flags: np.ndarray, length: int) -> list[dict]:
     """Stretches of bytes covered by the flagged strings."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -107,54 +115,56 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     begin or end within a character). Null counts as empty. Rows that repeat
     are copies of each other.
     """
-    chosen = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    texts = stored(chosen, "texts")
+    blocks = text_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), BLOCK_BYTES)
 
     def cut(batches):
         for batch in batches:
-            rows, found = [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = (text or "").encode()
-                pieces = anchored_pieces(data, length)
-                rows += [row] * len(pieces)
-                found += [(a, n, anchor, xxhash.xxh3_64_intdigest(data[a : a + n + length - 1]) - (1 << 63)) for a, n, anchor in pieces]
-            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64()] * 4)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *columns], ["row", "start", "n", "anchor", "piece"])
-
-    pieces = stored(texts.select("row", "text").mapInArrow(cut, "row long, start long, n long, anchor long, piece long"), "pieces")
-    distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
+            for block, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                found, offset = [], 0
+                for data in _encoded(unpack(rows)):
+                    pieces = anchored_pieces(data, length)
+                    found += [(offset + a, n, anchor, xxhash.xxh3_64_intdigest(data[a : a + n + length - 1]) - (1 << 63)) for a, n, anchor in pieces]
+                    offset += len(data)
+                columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(4)]
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(found), pa.int64()), *columns], ["block", "start", "n", "anchor", "piece"])
+
+    # Starts count from the beginning of a block's first text.
+    pieces = stored(blocks.mapInArrow(cut, "block long, start long, n long, anchor long, piece long"), "pieces")
+    distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("block", "start", "n")).alias("at"))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("n_of_anchor"), F.sum("copies").alias("_n")).filter("_n > 1").drop("_n")
-    wanted = distinct.join(anchors, "anchor").select("at.row", F.struct("at.start", "at.n", "anchor", "n_of_anchor", "piece", "copies").alias("w"))
-    with_text = wanted.groupBy("row").agg(F.collect_list("w").alias("wanted")).join(texts.select("row", "text"), "row")
+    wanted = distinct.join(anchors, "anchor").select("at.block", F.struct("at.start", "at.n", "anchor", "n_of_anchor", "piece", "copies").alias("w"))
+    with_text = wanted.groupBy("block").agg(F.collect_list("w").alias("wanted")).join(blocks, "block")
 
     def slice_texts(batches):
         for batch in batches:
-            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                data = text.encode()
+            for rows, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                data = b"".join(_encoded(unpack(rows)))
                 for w in wanted:
                     w["data"] = data[w["start"] : w["start"] + w["n"] + length - 1]
                 yield pa.RecordBatch.from_pylist(wanted, schema)
 
     schema = pa.schema([("anchor", pa.int64()), ("n_of_anchor", pa.int64()), ("piece", pa.int64()), ("copies", pa.int64()), ("data", pa.binary())])
-    sliced = with_text.select("text", "wanted").mapInArrow(slice_texts, "anchor long, n_of_anchor long, piece long, copies long, data binary")
+    sliced = with_text.select("rows", "wanted").mapInArrow(slice_texts, "anchor long, n_of_anchor long, piece long, copies long, data binary")
     repeated = _repeated_in_pieces(stored(sliced, "shared-pieces"), length)
 
     shift = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
-    spans = pieces.select("row", "start", "anchor", "piece").join(repeated, ["anchor", "piece"]).groupBy("row").agg(F.flatten(F.collect_list(shift)).alias("spans"))
+    spans = pieces.select("block", "start", "anchor", "piece").join(repeated, ["anchor", "piece"]).groupBy("block").agg(F.flatten(F.collect_list(shift)).alias("spans"))
 
     def remove(batches):
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for rows, spans in zip(*(c.to_pylist() for c in batch.columns)):
+                table = unpack(rows)
+                texts = _encoded(table)
+                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+                data = np.frombuffer(b"".join(texts), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 np.add.at(depth, [s["start"] for s in spans or []], 1)
                 np.add.at(depth, [s["end"] for s in spans or []], -1)
                 gone = np.cumsum(depth[:-1]) > 0
-                sizes.append(len(data))
-                removed.append(_spans(gone, 1))
-                kept.append(data[~gone].tobytes())
-            columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "removed", "kept"])
+                cuts = np.cumsum(sizes)[:-1]
+                removed = [_spans(g, 1) for g in np.split(gone, cuts)]
+                kept = [d[~g].tobytes() for d, g in zip(np.split(data, cuts), np.split(gone, cuts))]
+                columns = [pa.array(sizes), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
+                yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), *columns], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(remove, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
+    return blocks.join(spans, "block", "left").select("rows", "spans").mapInArrow(remove, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
