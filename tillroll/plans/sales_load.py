@@ -29,7 +29,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.profile import register_views
 from tillroll.sinks import store
-from tillroll.sources.files import read_directory
+from tillroll.sources.files import read_directory, read_file
 from tillroll.sources.json_lines import BASKET_FIELDS
 from tillroll.sources.tables import load_table
 
@@ -46,24 +46,31 @@ class SalesLoad:
 
     transactions: DataFrame
     commits: dict[str, store.Commit] = field(default_factory=dict)
+    history: dict[str, DataFrame] = field(default_factory=dict)
     expired: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def read_sales_inputs(spark: SparkSession, landing_root: str) -> dict[str, DataFrame]:
+def read_sales_inputs(
+    spark: SparkSession,
+    landing_root: str,
+    customers: str = "sales/customers",
+    products: str = "sales/products",
+) -> dict[str, DataFrame]:
     """Cleaned transactions, customers and products from a landing folder.
 
-    Expects ``sales/transactions`` (basket ``.json`` files at any depth),
-    ``sales/customers`` and ``sales/products`` (CSV deliveries) below
-    ``landing_root``. Other files in the basket folder are not read.
+    Expects ``sales/transactions`` (basket ``.json`` files at any depth)
+    below ``landing_root``; other files in that folder are not read.
+    ``customers`` and ``products`` name a folder of CSV deliveries or a
+    single CSV file there.
     """
     root = landing_root.rstrip("/")
     baskets = read_directory(spark, f"{root}/sales/transactions", pattern=r"\.json", json_fields=BASKET_FIELDS)
-    customers = read_directory(spark, f"{root}/sales/customers", columns=CUSTOMER_COLUMNS)
-    products = read_directory(spark, f"{root}/sales/products", columns=PRODUCT_COLUMNS)
+    customer_rows = read_file(spark, f"{root}/{customers}", columns=CUSTOMER_COLUMNS)
+    product_rows = read_file(spark, f"{root}/{products}", columns=PRODUCT_COLUMNS)
     return {
         "transactions": clean_transactions(baskets),
-        "customers": clean_customers(customers),
-        "products": clean_products(products),
+        "customers": clean_customers(customer_rows),
+        "products": clean_products(product_rows),
     }
 
 
@@ -74,12 +81,16 @@ def run_sales_load(
     keys: dict[str, tuple[str, ...]] | None = None,
     retention_hours: int = 168,
     delete_expired: bool = False,
+    customers: str = "sales/customers",
+    products: str = "sales/products",
 ) -> SalesLoad:
     """Ingest the landing folder into ``lake_root/{transactions,customers,products}``.
 
     ``keys`` overrides the merge key of a table (for example
     ``{"transactions": ("customer_id", "date_of_purchase")}``). Every key is
-    checked before the first write.
+    checked before the first write. ``customers`` and ``products`` are a
+    folder or a file below the landing folder. The result also holds each
+    table's history, one row per load with the newest first.
     """
     keys = {
         "transactions": TRANSACTIONS_KEYS,
@@ -87,7 +98,7 @@ def run_sales_load(
         "products": PRODUCTS_KEYS,
         **(keys or {}),
     }
-    cleaned = read_sales_inputs(spark, landing_root)
+    cleaned = read_sales_inputs(spark, landing_root, customers, products)
     for name, df in cleaned.items():
         store._check_keys(keys[name], df.columns)
     register_views({INPUT_VIEWS[name]: df for name, df in cleaned.items()})
@@ -97,6 +108,7 @@ def run_sales_load(
     for name, df in cleaned.items():
         path = f"{lake}/{name}"
         result.commits[name] = store.create_or_merge(spark, df, path, keys[name])
+        result.history[name] = retention.history(spark, path)
         result.expired[name] = retention.vacuum(spark, path, retention_hours, delete=delete_expired)
 
     stored = {name: load_table(spark, f"{lake}/{name}") for name in cleaned}
