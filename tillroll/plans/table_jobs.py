@@ -133,13 +133,18 @@ def load_stored_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, path).select(*TRANSACTION_COLUMNS, "store_id")
 
 
-def quarantine_corrupt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Corrupt basket lines written to a quarantine table; the load goes on without them."""
-    path = fs.new_work_dir(spark, "quarantine") + "/corrupt_lines"
+def quarantine_corrupt_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Corrupt basket lines written to a quarantine table, and the items of all other lines to a transactions table.
+
+    Both tables, ``corrupt_lines`` and ``transactions``, lie below ``root``, by
+    default a new work folder. Returns the quarantined lines.
+    """
+    root = root or fs.new_work_dir(spark, "quarantine")
     lines = inputs.json_lines(spark, source_dir)
     corrupt = corrupt_lines(lines, keep=["path", "line_no", "landed_at"]).select("path", "line_no", "line", "landed_at")
-    store.write_table(spark, corrupt, path, ["path", "line_no"])
-    return store.read_table(spark, path)
+    store.write_table(spark, corrupt, f"{root}/corrupt_lines", ["path", "line_no"])
+    store.create_or_merge(spark, clean_basket_lines(lines), f"{root}/transactions", ["date_of_purchase"])
+    return store.read_table(spark, f"{root}/corrupt_lines")
 
 
 def _delivery_batches(rows: DataFrame, listing: DataFrame) -> DataFrame:
