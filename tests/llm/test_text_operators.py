@@ -299,6 +299,17 @@ def test_text_scores(spark, docs, empty, texts):
     assert pitman_yor.score_texts(docs, "false").filter("n_known > 0 or score >= 0").count() == 0
 
 
+@pytest.mark.parametrize("share", [20, 1 << 22])
+def test_text_scores_depend_on_the_order_of_words(spark, monkeypatch, share):
+    monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", share)
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 200)
+    phrase = "every good text keeps its words in their usual order".split()
+    shuffled = random.Random(3).sample(phrase, len(phrase))
+    rows = [(i, " ".join(phrase[i % 4 :])) for i in range(2, 40)] + [(0, " ".join(phrase)), (1, " ".join(shuffled))]
+    found = rows_by_id(pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), "doc_id > 1"))
+    assert found[0].score > found[1].score + 3 and math.isclose(found[0].word_score, found[1].word_score)
+
+
 def test_chances_of_next_words_add_up_to_one():
     counts = np.array([5, 2, 1, 1])
     words = [b"a", b"b", b"ab", b"\n"]
