@@ -299,6 +299,13 @@ def test_text_scores(spark, docs, empty, texts):
     assert pitman_yor.score_texts(docs, "false").filter("n_known > 0 or score >= 0").count() == 0
 
 
+def test_mixing_takes_nothing_from_a_source_without_words(spark):
+    rows = [(1, "a b", "a"), (2, "c d", "a"), (3, None, "b"), (4, "", "b"), (5, " \n", "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.copies for r in mix_sources(df).collect()} == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+    assert {r.copies for r in mix_sources(df.filter("source = 'b'")).collect()} == {0}
+
+
 @pytest.mark.parametrize("share", [20, 1 << 22])
 def test_text_scores_depend_on_the_order_of_words(spark, monkeypatch, share):
     monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", share)

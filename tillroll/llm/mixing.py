@@ -79,7 +79,7 @@ def mix_sources(
         "mix-sizes",
     )
     sources = measured.groupBy(F.col("source").alias("_source")).agg(
-        F.sum("size").alias("source_size"), (F.sum(F.col("size") * F.col("_priority")) / F.sum("size")).alias("_usual")
+        F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * F.col("_priority")), F.sum("size")).alias("_usual")
     )
     sources = sources.withColumn("_place", F.row_number().over(Window.orderBy(F.col("_source").asc_nulls_last())))
     if weights is None:
