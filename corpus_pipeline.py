@@ -18,6 +18,10 @@ from tillroll.llm.stages import stored
 from tillroll.llm.token_store import new_store_path, read_documents, write_token_store
 from tillroll.sources.paths import work_root
 
+#: Words that a benchmark item needs for its text to count as a passage. Shorter
+#: ones, such as the answer "yes", stand in many texts that never saw the benchmark.
+LEAST_ITEM_WORDS = 5
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row, so that rows with a null or repeated id keep apart."""
@@ -48,10 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
+    """Drop documents that hold ten words in a row of a benchmark item, or a whole item of ``LEAST_ITEM_WORDS`` to nine words."""
     numbered = _numbered(docs)
     found = find_passages(build_index(_by_row(numbered)), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
-    return _keep(numbered, found.filter(F.size("matches") == 0))
+    return _keep(numbered, found.filter(~F.exists("matches", lambda m: m["n_words"] >= LEAST_ITEM_WORDS)))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

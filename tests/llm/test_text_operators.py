@@ -338,3 +338,11 @@ def test_pipeline(spark, docs, scratch):
     ids = {r.doc_id for r in stored.collect()}
     assert ids and not ids & {4, 60, 61, 62, 63}
     assert json.loads(stored.schema.json())["fields"][0]["name"] == "doc_id"
+
+
+def test_pipeline_keeps_documents_that_share_only_a_word_with_the_benchmark(spark, scratch):
+    items = [("1", "Yes"), ("2", "who painted the night watch"), ("3", "one two three four five six seven eight nine ten eleven")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["yes, it rained all day", "tell me who painted the night watch", "so one two three four five six seven eight nine ten", "one two three four five six", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()} == {0, 3, 4}
