@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import build_index, covered_words, find_passages
 from tillroll.llm.languages import identify_languages, learn_languages
+from tillroll.llm.lexical_search import index_words, rank_documents
 from tillroll.llm.licence_texts import NOTICES, PHRASES
 from tillroll.llm.licences import scan_licences
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import group_near_duplicates
 from tillroll.llm.pitman_yor import score_texts
 from tillroll.llm.repeated_text import remove_repeated_text
+from tillroll.llm.sharding import shard_documents
 from tillroll.llm.token_store import new_store_path, read_documents, write_token_store
 from tillroll.llm.vector_search import top_k
+from tillroll.llm.whitening import fit_whitening, whiten
 from tillroll.sources.paths import work_root
 
 #: Id that ends each document in stored tokens.
@@ -95,11 +98,16 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_hit", F.size("_items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors without null or non-finite components."""
+    finite = ~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    return _table(spark, folder, "embeddings").filter(F.coalesce(finite, F.lit(False)))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products of every hundredth vector with all others, in steps of 1/1024."""
-    finite = ~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = _table(spark, folder, "embeddings").filter(F.coalesce(finite, F.lit(False)))
-    vectors = whole.select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = _whole_vectors(spark, folder).select(F.col("vec_id").cast("long").alias("id"), steps.alias("vector"))
     found = top_k(vectors, F.col("id") % 100 == 0, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -126,3 +134,35 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document by a model of nine tenths of them, and by smoothed word counts."""
     scores = score_texts(_table(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 10 <> 0")
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"), "score", "perplexity")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each vector, in steps of 1/64, one row for each component."""
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    vectors = _whole_vectors(spark, folder).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    fit, identity_error = fit_whitening(vectors, components=16)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(v / fit.total_variance)) for v in fit.variances))
+    rows = whiten(vectors, fit).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes and similar metadata."""
+    placed = shard_documents(_table(spark, folder, "documents"), shards=40)
+    fixed = (F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", "size", "text_crc32", fixed[0], "shard", "slot", fixed[1])
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return rank_documents(index_words(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), k=10)
