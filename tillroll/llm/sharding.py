@@ -10,6 +10,7 @@ and no list of documents is needed. All nodes of a level are split at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,9 @@ def _metadata(docs: DataFrame, *columns: str) -> DataFrame:
     names = [F.pmod(F.xxhash64(name), F.lit(_PLACES)) for name in ("source", "lang")]
     places = F.array(*names, F.floor(F.log2(size) * (_PLACES // 64)))
     tie = F.pmod(F.xxhash64("doc_id", crc), F.lit(1 << _TIE_BITS))
-    return docs.select("doc_id", *columns, size.alias("size"), crc.alias("text_crc32"), places.alias("_places"), tie.alias("_tie"))
+    # All documents start in node 0. As a computed column it can be joined on, which a constant can't.
+    root = F.shiftright(tie, _TIE_BITS).cast("int")
+    return docs.select("doc_id", *columns, size.alias("size"), crc.alias("text_crc32"), places.alias("_places"), tie.alias("_tie"), root.alias("shard"))
 
 
 def _with_node(rows: DataFrame, **values: list[int]) -> DataFrame:
@@ -123,7 +126,7 @@ def _children(nodes: dict[int, int]) -> dict[int, int]:
 
 
 def _grow_tree(metadata: DataFrame, shards: int) -> list[Level]:
-    rows, nodes, tree, spread = metadata.withColumn("shard", F.lit(0)), {0: shards}, [], None
+    rows, nodes, tree, spread = metadata, {0: shards}, [], None
     while any(count > 1 for count in nodes.values()):
         level, spread = _split(rows, {first: count for first, count in nodes.items() if count > 1}, spread, shards)
         rows, nodes = _descend(rows, level), _children(nodes)
@@ -132,10 +135,7 @@ def _grow_tree(metadata: DataFrame, shards: int) -> list[Level]:
 
 
 def _in_shards(metadata: DataFrame, tree: list[Level]) -> DataFrame:
-    rows = metadata.withColumn("shard", F.lit(0))
-    for level in tree:
-        rows = _descend(rows, level)
-    return rows
+    return reduce(_descend, tree, metadata)
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
