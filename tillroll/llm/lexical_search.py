@@ -29,7 +29,7 @@ LENGTH_WEIGHT = 75
 #: Words with repeats in an index block (a longer document is a block alone),
 #: most blocks that one task searches, and queries that it searches them for.
 BLOCK_WORDS = 4_000_000
-TASK_BLOCKS = 16
+TASK_BLOCKS = 8
 TASK_QUERIES = 5_000
 
 #: Places that a search reads first in each list; each further round reads twice as many.

@@ -138,7 +138,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first 16 whitened components of each vector, in steps of 1/64, one row for each component."""
-    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    steps = F.transform("embedding", lambda x: F.try_add(F.floor(64 * x.cast("double")), F.lit(1_000_000)))
     vectors = _whole_vectors(spark, folder).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     fit, identity_error = fit_whitening(vectors, components=16)
     if fit is None:
