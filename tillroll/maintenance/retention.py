@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.maintenance import commit_log
 from tillroll.sinks import store
+from tillroll.sinks.scratch import materialise
 from tillroll.sources import paths as fs
+from tillroll.sources.task_files import delete_files
 
 
 def history(spark: SparkSession, path: str) -> DataFrame:
@@ -67,8 +69,9 @@ def expired_files(
     listing = storage_listing(spark, path)
     expired = commit_log.expired_files(log, listing.drop("location"), retention_hours, as_of)
     # Files in the data folder hold rows of the table, logged or not; only the other areas can expire.
-    away = F.col("location").contains(f"{store.meta_dir(path).rsplit('/', 1)[-1]}/")
-    return expired.join(listing.filter(away).select("file_path", "location"), "file_path")
+    away = F.col("location").contains(f"/{store.meta_dir(path).rsplit('/', 1)[-1]}/")
+    # Staged files of one name may lie in several folders.
+    return expired.join(listing.filter(away).select("file_path", "location"), "file_path").dropDuplicates(["location"])
 
 
 def vacuum(
@@ -80,38 +83,12 @@ def vacuum(
 ) -> DataFrame:
     """Report, and when ``delete`` is set remove, a stored table's expired files.
 
-    Returns the expired files found. Only files of the table's own retired
-    and staging areas can expire, never live data. A retired version or a
-    stopped write sits in a folder of its own; when every file of such a
-    folder has expired the folder goes in one call, so the driver makes one
-    call per folder rather than per file.
+    Returns the expired files found, as a stored list: the listing it comes
+    from changes under the deletion. Only files of the table's own retired
+    and staging areas can expire, never live data. Tasks delete the files,
+    so neither the list nor the deletions pass through the driver.
     """
-    expired = expired_files(spark, path, retention_hours, as_of)
-    if not delete:
-        return expired
-    # The expired set is fixed before anything is deleted (the listing it
-    # comes from is read lazily and would change under the deletion).
-    found = expired.collect()
-    doomed = {r.location for r in found}
-    marked = spark.createDataFrame([(location,) for location in sorted(doomed)], "location string").withColumn(
-        "_expired", F.lit(1)
-    )
-    folder_of = F.regexp_extract(F.col("location"), r"^(.*)/[^/]*$", 1)
-    per_folder = (
-        storage_listing(spark, path)
-        .select("location")
-        .join(marked, "location", "left")
-        .groupBy(folder_of.alias("folder"))
-        .agg(F.count(F.lit(1)).alias("files"), F.count("_expired").alias("expired"))
-    )
-    data_folder = fs.qualify(spark, path).rstrip("/")
-    whole = {
-        r.folder
-        for r in per_folder.filter((F.col("files") == F.col("expired")) & (F.col("folder") != data_folder)).collect()
-    }
-    for folder in sorted(whole):
-        fs.delete(spark, folder, recursive=True)
-    for location in sorted(doomed):
-        if location.rsplit("/", 1)[0] not in whole:
-            fs.delete(spark, location)
-    return spark.createDataFrame(found, expired.schema)
+    expired = materialise(spark, expired_files(spark, path, retention_hours, as_of), "expired-files")
+    if delete:
+        delete_files(expired.select("location"))
+    return expired

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.maintenance import commit_log
 from tillroll.sources import paths as fs
+from tillroll.sources.task_files import delete_files
 
 
 def present_files(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +42,8 @@ def vacuum_storage(
     deletion it and the expired set partition the listing.
     """
     if delete:
-        expired = commit_log.expired_files(log, storage, retention_hours, as_of).select("file_path")
-        base = root.rstrip("/")
-        for row in expired.collect():
-            fs.delete(spark, f"{base}/{row.file_path}")
+        expired = commit_log.expired_files(log, storage, retention_hours, as_of)
+        delete_files(expired.select(F.concat(F.lit(fs.qualify(spark, root).rstrip("/") + "/"), "file_path").alias("location")))
     present = present_files(spark, root).withColumnRenamed("file_path", "_present")
     return storage.join(present, storage["file_path"] == present["_present"], "left_semi").select(
         "file_path", "table_path", "size_bytes", "modified_at"

@@ -38,14 +38,13 @@ def first_batch_rows(rows: DataFrame, keys: list[str], batch: Column, existing_k
     already in the table before the first batch.
     """
     tagged = rows.withColumn("_batch", batch)
-    candidates = tagged
+    keyed = tagged.filter(~null_key(keys))
     if existing_keys is not None:
         known = existing_keys.select(*keys).filter(~null_key(keys)).distinct()
-        candidates = tagged.join(known, keys, "left_anti")
-    firsts = candidates.filter(~null_key(keys)).groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
-    joined = candidates.filter(~null_key(keys)).join(firsts, keys)
-    first = joined.filter(F.col("_batch") == F.col("_first_batch")).select(*candidates.columns)
-    return first.unionByName(candidates.filter(null_key(keys)))
+        keyed = keyed.join(known, keys, "left_anti")
+    firsts = keyed.groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
+    first = keyed.join(firsts, keys).filter(F.col("_batch") == F.col("_first_batch")).select(*tagged.columns)
+    return first.unionByName(tagged.filter(null_key(keys)))
 
 
 def batch_counts(rows: DataFrame, kept: DataFrame, batch: Column) -> DataFrame:

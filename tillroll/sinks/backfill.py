@@ -10,17 +10,26 @@ its inserted rows land in their own files.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.ordered_merge import first_batch_rows, spread_key
-from tillroll.sinks import store
+from tillroll.sinks import publish, store
 from tillroll.sources import paths as fs
 
 
+def _batches(rows: DataFrame, listed: DataFrame | None, late: list[str]) -> list:
+    """All batches in order, with their rows and how many of them hold a value in each late column."""
+    found = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("n"), *(F.count(c).alias(f"_has_{c}") for c in late))
+    if listed is not None:
+        none = [F.lit(0).cast("bigint").alias(c) for c in found.columns[1:]]
+        listed = listed.select(F.col(listed.columns[0]).cast(found.schema["_b"].dataType).alias("_b"), *none)
+        found = found.unionByName(listed).groupBy("_b").agg(*(F.sum(c).alias(c) for c in found.columns[1:]))
+    text = F.to_json(F.struct(F.col("_b").alias("batch")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return found.withColumn("_text", text).orderBy("_b").collect()
+
+
 def load_in_order(
     spark: SparkSession,
     rows: DataFrame,
@@ -31,6 +40,8 @@ def load_in_order(
     write_partitions: int | None = None,
     writer: str | None = None,
     writer_version: int | None = None,
+    batches: DataFrame | None = None,
+    late_columns: list[str] | None = None,
 ) -> list[store.Commit]:
     """Load ``rows`` batch by batch (ordered by ``batch``) insert-only on ``keys``.
 
@@ -39,42 +50,49 @@ def load_in_order(
     in no earlier batch and not yet in the table. ``columns`` are the
     columns to store (default: all). ``writer``/``writer_version`` tag the
     log entries of an idempotent writer, such as a stream's batch id.
-    Returns one commit per batch, in order.
+    ``batches`` lists the batches in its first column, so that one without
+    rows gets its version too. ``late_columns`` join the table's schema with
+    the first batch that holds a value in them. Returns one commit per
+    batch, in order.
     """
     columns = list(columns or rows.columns)
     keys = list(store._check_keys(keys, columns))
     state = store.table_state(spark, path)
-    exists = state.exists
+    if state.exists and state.version is None:
+        store.take_over(spark, path, keys, state.schema)
+        state = store.table_state(spark, path)
     base_version = 0 if state.version is None else state.version + 1
+    load = publish.new_load(path, "merge" if state.exists else "create")
 
     # The input is parsed once: it is written to the staging area and every
     # later pass (batch list, counts, range sampling, the merge itself)
     # reads that columnar copy, which also survives lost executors.
-    staging = f"{store.meta_dir(path)}/staging/{uuid.uuid4().hex}"
     homeless = F.raise_error(F.concat(F.lit("a row belongs to no batch: "), F.to_json(F.struct(*rows.columns))))
-    rows.select(*columns, F.when(batch.isNotNull(), batch).otherwise(homeless).alias("_b")).write.parquet(f"{staging}/input")
-    staged_input = spark.read.parquet(f"{staging}/input")
+    given = rows.select(*columns, F.when(batch.isNotNull(), batch).otherwise(homeless).alias("_b"))
+    read = Observation(f"read_{load.id}")
+    given.observe(read, F.count(F.lit(1)).alias("rows"), *store.observed_range(keys)).write.parquet(f"{load.staging}/input")
+    staged_input = spark.read.schema(given.schema).parquet(f"{load.staging}/input")
 
     # The batches are the loads to record: one small row per batch.
-    per_batch = staged_input.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).orderBy("_b").collect()
+    known = state.schema.fieldNames() if state.exists else []
+    late = [c for c in late_columns or [] if c not in known]
+    per_batch = _batches(staged_input, batches, late)
     if not per_batch:
-        fs.delete(spark, staging, recursive=True)
+        fs.delete(spark, load.staging, recursive=True)
         return []
-    batches = [r._b for r in per_batch]
-    source_counts = {i: int(r.n) for i, r in enumerate(per_batch)}
-    index = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], staged_input.select("_b").schema.add("_batch_no", T.IntegerType()))
+    index_schema = T.StructType([given.schema["_b"], T.StructField("_batch_no", T.IntegerType())])
+    index = spark.createDataFrame([(r._b, i) for i, r in enumerate(per_batch)], index_schema)
     numbered = staged_input.join(index, "_b").select(*columns, "_batch_no")
     schema = numbered.drop("_batch_no").schema
     existing = None
-    if exists:
-        target = state.schema
-        numbered, schema = store.align_to_schema(numbered, target, evolve=True, carry=["_batch_no"])
-        existing = spark.read.schema(target).parquet(path).select(*keys)
+    if state.exists:
+        numbered, schema = store.align_to_schema(numbered, state.schema, evolve=True, carry=["_batch_no"])
+        existing = store.keys_to_compare(spark, path, keys, state.schema, read.get)
     kept = first_batch_rows(numbered, keys, F.col("_batch_no"), existing).drop("_batch_no")
 
     # Without a given number, adaptive execution sizes the partitions by their data.
     partitions = [write_partitions] if write_partitions else []
-    output = f"{staging}/output"
+    output = f"{load.staging}/output"
     (
         kept.repartitionByRange(*partitions, "_batch", spread_key(keys, schema.fieldNames()))
         .select(*schema.fieldNames(), "_batch")
@@ -86,47 +104,34 @@ def load_in_order(
     )
     # File names, sizes and row counts of the staged files, from one job
     # over their metadata; nothing is listed file by file.
-    staged = (
-        spark.read.parquet(output)
-        .groupBy(
-            F.col("_batch").alias("batch"),
-            F.col("_metadata.file_path").alias("location"),
-            F.col("_metadata.file_size").alias("size"),
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-        if fs.list_dirs(spark, output)
-        else []
-    )
-    files = sorted(
-        (int(r.batch), r.location.rsplit("/", 1)[-1], r.location, int(r.size), int(r.n)) for r in staged
-    )
-    table_dir = path if exists else f"{staging}/table"
-    fs.mkdirs(spark, table_dir)
-    fs.move_files(spark, [(location, f"{table_dir}/b{number:06d}-{name}") for number, name, location, _, _ in files])
-    if not exists:
-        fs.rename(spark, table_dir, path)
-    fs.delete(spark, staging, recursive=True)
+    staged = store.file_entries(spark.read.parquet(output), keys, "_batch").collect() if fs.list_dirs(spark, output) else []
+    added: dict[int, list[tuple]] = {}
+    moves = []
+    for r in sorted(staged, key=lambda r: (r._batch, r.name)):
+        name = f"b{r._batch:06d}-{r.name}"
+        added.setdefault(r._batch, []).append((name, r.size, r.n, r.key_ranges))
+        moves.append((r.location, name))
 
-    commits = []
-    log_rows = []
-    now = store._now()
-    added_to: dict[int, list[tuple[str, int, int]]] = {}
-    for number, name, _, size, n in files:
-        added_to.setdefault(number, []).append((f"b{number:06d}-{name}", size, n))
-    for number in range(len(batches)):
-        added = added_to.get(number, [])
-        operation = "WRITE" if (number == 0 and not exists) else "MERGE"
-        version = base_version + number
-        entry = store._commit_rows(
-            path, version, operation, tuple(keys), source_counts.get(number, 0), added, schema, writer, writer_version, now
+    commits, log_rows, now = [], [], store._now()
+    for number, r in enumerate(per_batch):
+        late = [c for c in late if not r[f"_has_{c}"]]
+        known_by_now = T.StructType([f for f in schema.fields if f.name not in late])
+        operation = "WRITE" if (number == 0 and not state.exists) else "MERGE"
+        files = added.get(number, [])
+        log_rows += store._commit_rows(
+            path, base_version + number, operation, tuple(keys), r.n, files, known_by_now, writer, writer_version, now, r._text
         )
-        if not entry:
-            entry = [
-                (path, version, now, operation, ",".join(keys), source_counts.get(number, 0), "commit", None, 0, 0,
-                 schema.json(), writer, writer_version)
-            ]
-        log_rows.extend(entry)
-        commits.append(store.Commit(version, operation, tuple(keys), source_counts.get(number, 0), sum(a[2] for a in added)))
-    store._append_log(spark, path, log_rows)
+        commits.append(store.Commit(base_version + number, operation, tuple(keys), r.n, sum(n for _, _, n, _ in files)))
+
+    table = f"{load.staging}/table"
+    if not state.exists:
+        fs.mkdirs(spark, table)
+        fs.move_files(spark, [(location, f"{table}/{name}") for location, name in moves])
+    publish.write_manifest(load, spark.createDataFrame(log_rows, store.LOG_SCHEMA))
+    if state.exists:
+        publish.move_in(spark, load, moves)
+    else:
+        publish.swap_folder(spark, load, table)
+    store._append_log(spark, load)
+    fs.delete(spark, load.staging, recursive=True)
     return commits

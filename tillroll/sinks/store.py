@@ -7,21 +7,23 @@ bookkeeping lives in the sibling folder ``path + ".meta"``:
 * ``log/``      the commit log, one row per file action, in the same shape
                 as a lake commit log (``table_path, version, committed_at,
                 operation, merge_key, source_rows, action, file_path,
-                size_bytes, num_records``) plus ``table_schema`` and the
+                size_bytes, num_records``) plus ``table_schema``, the
                 optional ``writer``/``writer_version`` of an idempotent
-                writer such as a stream;
+                writer such as a stream, ``key_ranges``, the smallest and
+                largest value of each key column in the file, and ``batch``,
+                what an ordered load applied (JSON);
+* ``pending/``  the log rows of a load that is changing the table right now
+                (see :mod:`tillroll.sinks.publish`);
 * ``staging/``  new data files, written completely before they become part
                 of the table;
-* ``retired/``  data directories replaced by a later ``WRITE``, kept until
-                retention expires.
+* ``retired/``  data files replaced by a later load, kept until retention
+                expires.
 
-A create writes the data to staging and renames the staged directory into
-place, so a stopped create leaves no table at all. A replace renames the
-old directory to ``retired/`` and the staged one into place, so a reader
-sees the old table or the new one, never a mix. A merge writes only the
-unmatched source rows to staging, hash-partitioned by key so that all rows
-of one key land in one file, and then moves each file into the table; a
-retry after a stop therefore skips whole keys and adds the rest.
+A create or replace puts a complete folder in place by renaming it, so a
+reader sees the old table or the new one, never a mix. A merge moves the
+files with its new rows into the folder. A load that stops on the way is
+finished or undone by the next one. A table that another program wrote is
+taken over by the first merge, which records its files as version 0.
 
 One writer per table is assumed; readers may see a merge in progress.
 """
@@ -30,14 +32,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.ordered_merge import spread_key
+from tillroll.sinks import publish
+from tillroll.sinks.publish import log_dir, meta_dir
 from tillroll.sources import paths as fs
 
 LOG_SCHEMA = T.StructType(
@@ -55,6 +58,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_schema", T.StringType()),
         T.StructField("writer", T.StringType()),
         T.StructField("writer_version", T.LongType()),
+        T.StructField("key_ranges", T.MapType(T.StringType(), T.StructType([T.StructField("low", T.StringType()), T.StructField("high", T.StringType())]))),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -70,18 +75,6 @@ class Commit:
     inserted_rows: int
 
 
-def meta_dir(path: str) -> str:
-    return path.rstrip("/") + ".meta"
-
-
-def log_dir(path: str) -> str:
-    return meta_dir(path) + "/log"
-
-
-def _staging_dir(path: str) -> str:
-    return f"{meta_dir(path)}/staging/{uuid.uuid4().hex}"
-
-
 def _check_keys(keys, columns: list[str]) -> tuple[str, ...]:
     if isinstance(keys, str):
         keys = [keys]
@@ -142,36 +135,13 @@ class TableState:
     schema: T.StructType | None
 
 
-def _restore_retired(spark: SparkSession, path: str, version: int) -> None:
-    """Bring back the data folder that a stopped replace retired without putting the new one in place."""
-    if fs.exists(spark, path):
-        return
-    for folder in fs.list_dirs(spark, f"{meta_dir(path)}/retired"):
-        if folder.rsplit("/", 1)[-1].startswith(f"v{version + 1:08d}-"):
-            fs.rename(spark, folder, path)
-            return
-
-
-def _set_aside_unlogged(spark: SparkSession, path: str) -> None:
-    """Move data files that a stopped merge left without a log row to the staging area, so that a retry adds their rows once."""
-    listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p, _, _ in fs.list_files(spark, path)], "file_path string")
-    logged = read_log(spark, path).filter(F.col("action") == "add").select("file_path")
-    names = [r.file_path for r in listed.filter(F.col("file_path").rlike("^[^_.]")).join(logged, "file_path", "left_anti").collect()]
-    if names:
-        aside = _staging_dir(path)
-        fs.mkdirs(spark, aside)
-        fs.move_files(spark, [(f"{path.rstrip('/')}/{name}", f"{aside}/{name}") for name in names])
-
-
 def table_state(spark: SparkSession, path: str) -> TableState:
     """Existence, latest version and schema of a stored table, from one log read.
 
     What a stopped load left half done is put right first.
     """
+    publish.recover(spark, path)
     version, schema_json = _log_summary(spark, path)
-    if version is not None:
-        _restore_retired(spark, path, version)
-        _set_aside_unlogged(spark, path)
     if version is not None:
         return TableState(True, version, T.StructType.fromJson(json.loads(schema_json)))
     if not table_exists(spark, path):
@@ -180,32 +150,52 @@ def table_state(spark: SparkSession, path: str) -> TableState:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stored table, in its current schema."""
+    """The current rows of a stored table, in its current schema.
+
+    If its folder is missing because a replacement stopped half way, that is
+    put right first.
+    """
+    if not fs.exists(spark, path):
+        publish.recover(spark, path)
     if not fs.exists(spark, path):
         raise FileNotFoundError(f"table path does not exist: {path}")
     return spark.read.schema(table_schema(spark, path)).parquet(path)
 
 
-def _staged_files(spark: SparkSession, staging: str) -> list[tuple[str, int, int]]:
-    """(file name, size, rows) of the data files of a staging directory."""
-    files = [(p, size) for p, size, _ in fs.list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
-    if not files:
-        return []
-    counts = {
-        r.name: int(r.n)
-        for r in spark.read.parquet(staging)
-        .groupBy(F.col("_metadata.file_name").alias("name"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    return [(p.rsplit("/", 1)[-1], size, counts.get(p.rsplit("/", 1)[-1], 0)) for p, size in files]
+def _key_ranges(keys) -> Column:
+    """Smallest and largest value of each key column as text."""
+    pairs = [
+        c
+        for k in keys
+        for c in (F.lit(k), F.struct(F.min(k).cast("string").alias("low"), F.max(k).cast("string").alias("high")))
+    ]
+    return F.create_map(*pairs) if pairs else F.lit(None).cast(LOG_SCHEMA["key_ranges"].dataType)
+
+
+def file_entries(rows: DataFrame, keys, *group: str) -> DataFrame:
+    """Name, size, row count and key ranges of each data file that ``rows`` is read from."""
+    return rows.groupBy(
+        *group,
+        F.col("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_size").alias("size"),
+    ).agg(F.count(F.lit(1)).alias("n"), _key_ranges(keys).alias("key_ranges"))
+
+
+def _staged_files(spark: SparkSession, folder: str, keys) -> list[tuple]:
+    """(file name, size, rows, key ranges) of the data files that a load staged."""
+    counted = {r.name: r for r in file_entries(spark.read.parquet(folder), keys).collect()}
+    return [
+        (name, size, counted[name].n if name in counted else 0, counted[name].key_ranges if name in counted else None)
+        for name, size in ((p.rsplit("/", 1)[-1], size) for p, size, _ in fs.list_files(spark, folder))
+        if name.startswith("part-")
+    ]
 
 
-def _append_log(spark: SparkSession, path: str, rows: list[tuple], removed: DataFrame | None = None) -> None:
-    entries = spark.createDataFrame(rows, LOG_SCHEMA)
-    if removed is not None:
-        entries = entries.unionByName(removed)
-    entries.coalesce(1).write.mode("append").parquet(log_dir(path))
+def _append_log(spark: SparkSession, load: publish.Load) -> None:
+    """Commit a load whose files are in place."""
+    publish.log_manifest(spark, load)
+    fs.delete(spark, load.manifest, recursive=True)
 
 
 def _now() -> _dt.datetime:
@@ -218,60 +208,53 @@ def _commit_rows(
     operation: str,
     keys: tuple[str, ...],
     source_rows: int,
-    added: list[tuple[str, int, int]],
+    added: list[tuple],
     schema: T.StructType,
     writer: str | None,
     writer_version: int | None,
     now: _dt.datetime,
+    batch: str | None = None,
 ) -> list[tuple]:
-    key_text = ",".join(keys)
-    schema_json = schema.json()
-    rows = [
-        (path, version, now, operation, key_text, source_rows, "add", name, size, n, schema_json, writer, writer_version)
-        for name, size, n in added
+    """Log rows of one load, one per added file; a load without files has one row too (action ``commit``)."""
+    files = [("add", *file) for file in added] or [("commit", None, 0, 0, None)]
+    return [
+        (path, version, now, operation, ",".join(keys), source_rows, *file, schema.json(), writer, writer_version, ranges, batch)
+        for *file, ranges in files
     ]
-    return rows
-
 
-def _removal_rows(
-    spark: SparkSession, path: str, version: int, keys: tuple[str, ...], source_rows: int, schema: T.StructType, now
-) -> DataFrame:
-    """Log rows retiring every live file of a table, built by a Spark job.
 
-    The live set (added and never removed) is derived from the log itself,
-    so the file list of a large table never passes through the driver.
-    """
+def live_files(spark: SparkSession, path: str) -> DataFrame:
+    """Log rows of the files that make up the table now (added and never removed)."""
     log = read_log(spark, path)
-    if log is None:
-        listing = spark.read.format("binaryFile").load(path).select(
-            F.regexp_extract("path", r"([^/]*)$", 1).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.lit(0).cast("bigint").alias("num_records"),
-        )
-        live = listing
-    else:
-        distinct = log.select("action", "file_path", "size_bytes", "num_records").distinct()
-        removes = distinct.filter(F.col("action") == "remove").select("file_path")
-        live = (
-            distinct.filter(F.col("action") == "add")
-            .join(removes, "file_path", "left_anti")
-            .select("file_path", "size_bytes", "num_records")
-        )
-    return live.select(
-        F.lit(path).alias("table_path"),
-        F.lit(version).cast("bigint").alias("version"),
-        F.lit(now).cast("timestamp").alias("committed_at"),
-        F.lit("WRITE").alias("operation"),
-        F.lit(",".join(keys)).alias("merge_key"),
-        F.lit(source_rows).cast("bigint").alias("source_rows"),
-        F.lit("remove").alias("action"),
-        "file_path",
-        "size_bytes",
-        "num_records",
-        F.lit(schema.json()).alias("table_schema"),
-        F.lit(None).cast("string").alias("writer"),
-        F.lit(None).cast("bigint").alias("writer_version"),
-    )
+    removed = log.filter(F.col("action") == "remove").select("file_path")
+    return log.filter(F.col("action") == "add").join(removed, "file_path", "left_anti").dropDuplicates(["file_path"])
+
+
+def file_rows(files: DataFrame, path: str, version: int, operation: str, action: str, keys, source_rows: int, schema: T.StructType, now) -> DataFrame:
+    """Log rows for many files (``file_path``, ``size_bytes``, ``num_records``, ``key_ranges``), built by Spark."""
+    shared = {
+        "table_path": F.lit(path),
+        "version": F.lit(version).cast("bigint"),
+        "committed_at": F.lit(now).cast("timestamp"),
+        "operation": F.lit(operation),
+        "merge_key": F.lit(",".join(keys)),
+        "source_rows": F.lit(source_rows).cast("bigint"),
+        "action": F.lit(action),
+        "table_schema": F.lit(schema.json()),
+        "writer": F.lit(None).cast("string"),
+        "writer_version": F.lit(None).cast("bigint"),
+        "batch": F.lit(None).cast("string"),
+    }
+    return files.withColumns(shared).select(*LOG_SCHEMA.fieldNames())
+
+
+def take_over(spark: SparkSession, path: str, keys, schema: T.StructType) -> None:
+    """Record the files of a table that another program wrote as its version 0."""
+    rows = spark.read.schema(schema).parquet(path)
+    files = file_entries(rows, keys).withColumnsRenamed({"name": "file_path", "size": "size_bytes", "n": "num_records"})
+    load = publish.new_load(path, "record")
+    publish.write_manifest(load, file_rows(files, path, 0, "WRITE", "add", keys, rows.count(), schema, _now()))
+    _append_log(spark, load)
 
 
 def write_table(
@@ -290,47 +273,29 @@ def write_table(
     """
     keys = tuple(keys) if keys else ()
     if keys:
-        _check_keys(keys, df.columns)
+        keys = _check_keys(keys, df.columns)
     state = state or table_state(spark, path)
-    exists = state.exists
+    if state.exists and state.version is None:
+        take_over(spark, path, (), state.schema)
+        state = table_state(spark, path)
     version = 0 if state.version is None else state.version + 1
-    staging = _staging_dir(path)
-    observed = Observation(f"write_{uuid.uuid4().hex}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    load = publish.new_load(path, "write")
+    staged = f"{load.staging}/table"
+    observed = Observation(f"write_{load.id}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+    fs.delete(spark, f"{staged}/_SUCCESS")
     source_rows = int(observed.get["rows"])
-    added = _staged_files(spark, staging)
+    added = _staged_files(spark, staged, keys)
     now = _now()
-    removed = None
-    if exists:
-        # The removal rows are written out before the swap, while the log
-        # still describes the directory that is about to move.
-        retired_log = _removal_rows(spark, path, version, keys, source_rows, df.schema, now)
-        pending = f"{meta_dir(path)}/pending/{uuid.uuid4().hex}"
-        retired_log.write.parquet(pending)
-        removed = spark.read.schema(LOG_SCHEMA).parquet(pending)
-        retired = f"{meta_dir(path)}/retired/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        fs.rename(spark, path, retired)
-    if fs.exists(spark, path):
-        # An empty folder already stands at the path: fill it with the staged files.
-        fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
-        fs.delete(spark, staging, recursive=True)
-    else:
-        try:
-            fs.rename(spark, staging, path)
-        except Exception:
-            if exists:
-                fs.rename(spark, retired, path)
-            raise
-        for leftover in fs.list_files(spark, path):
-            if not leftover[0].rsplit("/", 1)[-1].startswith("part-"):
-                fs.delete(spark, leftover[0])  # commit markers and checksums of the staged write
-    _append_log(
-        spark,
-        path,
-        _commit_rows(path, version, "WRITE", keys, source_rows, added, df.schema, writer, writer_version, now),
-        removed,
+    entries = spark.createDataFrame(
+        _commit_rows(path, version, "WRITE", keys, source_rows, added, df.schema, writer, writer_version, now), LOG_SCHEMA
     )
-    return Commit(version, "WRITE", keys, source_rows, sum(n for _, _, n in added))
+    if state.exists:
+        entries = entries.unionByName(file_rows(live_files(spark, path), path, version, "WRITE", "remove", keys, source_rows, df.schema, now))
+    publish.write_manifest(load, entries)
+    publish.swap_folder(spark, load, staged)
+    _append_log(spark, load)
+    return Commit(version, "WRITE", keys, source_rows, source_rows)
 
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -356,6 +321,16 @@ def castable(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
+def _stored_as(field: T.StructField, source: T.DataType) -> Column:
+    """A source column in the table's type; a number that the type can't hold exactly is an error."""
+    value = F.col(field.name)
+    if source == field.dataType or not isinstance(field.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return value.cast(field.dataType)
+    stored = value.try_cast(field.dataType)
+    changed = F.concat(F.lit(f"{field.name} holds a value that {field.dataType.simpleString()} can't: "), value.cast("string"))
+    return F.when(value.isNull() | (stored.cast(source) == value), stored).otherwise(F.raise_error(changed).cast(field.dataType))
+
+
 def align_to_schema(
     df: DataFrame, target: T.StructType, evolve: bool, carry: list[str] | None = None
 ) -> tuple[DataFrame, T.StructType]:
@@ -380,13 +355,35 @@ def align_to_schema(
     if extra and not evolve:
         raise ValueError(f"columns {[f.name for f in extra]} are not in the table; merge with schema evolution to add them")
     columns = [
-        (F.col(f.name).cast(f.dataType) if f.name in source else F.lit(None).cast(f.dataType)).alias(f.name)
+        (_stored_as(f, source[f.name]) if f.name in source else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in target.fields
     ] + [F.col(f.name) for f in extra]
     schema = T.StructType(list(target.fields) + [T.StructField(f.name, f.dataType, True) for f in extra])
     return df.select(*columns, *carry), schema
 
 
+def observed_range(keys) -> list[Column]:
+    """Metrics for an Observation: the smallest and largest value of each key column, as text."""
+    return [f(k).cast("string").alias(f"{end}_{i}") for i, k in enumerate(keys) for end, f in (("low", F.min), ("high", F.max))]
+
+
+def keys_to_compare(spark: SparkSession, path: str, keys, schema: T.StructType, metrics: dict) -> DataFrame:
+    """Key columns of the table's files that may hold a key of the source.
+
+    ``metrics`` come from :func:`observed_range`. Files whose key range lies
+    outside the source's are not opened; files without a recorded range are.
+    """
+    # A key column without any value in the source matches nothing.
+    may_match = F.lit(all(metrics[f"low_{i}"] is not None for i in range(len(keys))))
+    for i, key in enumerate(keys):
+        low, high = (F.lit(metrics[f"{end}_{i}"]).cast(schema[key].dataType) for end in ("low", "high"))
+        held = F.col("key_ranges")[key]
+        apart = (held["low"].cast(schema[key].dataType) > high) | (held["high"].cast(schema[key].dataType) < low)
+        may_match &= ~F.coalesce(apart, F.lit(False))
+    names = [r.file_path for r in live_files(spark, path).filter(may_match).select("file_path").collect()]
+    return spark.read.schema(schema).parquet(path).filter(F.col("_metadata.file_name").isin(names)).select(*keys)
+
+
 def merge_insert_only(
     spark: SparkSession,
     df: DataFrame,
@@ -401,37 +398,40 @@ def merge_insert_only(
 
     A row is inserted if any key column is NULL or its key equals no key of
     the table; existing rows never change, and the source is not
-    deduplicated, so all rows sharing a new key are inserted. The join is
-    a left anti join that reads only the table's key columns.
+    deduplicated, so all rows sharing a new key are inserted. The source is
+    read once, into staging. The join reads only the key columns of files
+    whose keys can match.
     """
     keys = _check_keys(keys, df.columns)
     state = state or table_state(spark, path)
     if not state.exists:
         raise FileNotFoundError(f"no table to merge into at {path}")
-    version = 0 if state.version is None else state.version + 1
     target_schema = state.schema
     missing = [k for k in keys if k not in target_schema.fieldNames()]
     if missing:
         raise ValueError(f"key columns {missing} are not in the table at {path}")
+    if state.version is None:
+        take_over(spark, path, keys, target_schema)
+    version = 1 if state.version is None else state.version + 1
     aligned, schema = align_to_schema(df, target_schema, evolve_schema)
-    observed = Observation(f"merge_{uuid.uuid4().hex}")
-    counted = aligned.observe(observed, F.count(F.lit(1)).alias("rows"))
-    target_keys = spark.read.schema(target_schema).parquet(path).select(*keys)
+
+    load = publish.new_load(path, "merge")
+    read, kept = Observation(f"read_{load.id}"), Observation(f"kept_{load.id}")
+    aligned.observe(read, F.count(F.lit(1)).alias("rows"), *observed_range(keys)).write.parquet(f"{load.staging}/source")
+    source = spark.read.schema(schema).parquet(f"{load.staging}/source")
     # A left anti join keeps NULL-key rows (they match nothing) in one scan
     # of the source; adaptive execution splits a skewed key partition.
-    inserted = counted.join(target_keys, list(keys), "left_anti").select(*schema.fieldNames())
-    staging = _staging_dir(path)
-    inserted.repartition(spread_key(list(keys), inserted.columns)).write.parquet(staging)
-    source_rows = int(observed.get["rows"])
-    added = _staged_files(spark, staging)
-    fs.move_files(spark, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name, _, _ in added])
-    fs.delete(spark, staging, recursive=True)
-    _append_log(
-        spark,
-        path,
-        _commit_rows(path, version, "MERGE", keys, source_rows, added, schema, writer, writer_version, _now()),
-    )
-    return Commit(version, "MERGE", keys, source_rows, sum(n for _, _, n in added))
+    inserted = source.join(keys_to_compare(spark, path, keys, target_schema, read.get), list(keys), "left_anti")
+    inserted = inserted.select(*schema.fieldNames()).observe(kept, F.count(F.lit(1)).alias("rows"))
+    inserted.repartition(spread_key(list(keys), inserted.columns)).write.parquet(f"{load.staging}/new")
+    source_rows, new_rows = int(read.get["rows"]), int(kept.get["rows"])
+    added = [f for f in _staged_files(spark, f"{load.staging}/new", keys) if f[2]] if new_rows else []
+    rows = _commit_rows(path, version, "MERGE", keys, source_rows, added, schema, writer, writer_version, _now())
+    publish.write_manifest(load, spark.createDataFrame(rows, LOG_SCHEMA))
+    publish.move_in(spark, load, [(f"{load.staging}/new/{name}", name) for name, *_ in added])
+    _append_log(spark, load)
+    fs.delete(spark, load.staging, recursive=True)
+    return Commit(version, "MERGE", keys, source_rows, new_rows)
 
 
 def create_or_merge(
@@ -450,11 +450,6 @@ def create_or_merge(
     """
     keys = _check_keys(keys, df.columns)
     state = table_state(spark, path)
-    if state.exists and state.version is None:
-        # A create that stopped before its log row: its files are whole, so it is recorded now.
-        files = _staged_files(spark, path)
-        _append_log(spark, path, _commit_rows(path, 0, "WRITE", keys, sum(n for _, _, n in files), files, state.schema, None, None, _now()))
-        state = table_state(spark, path)
     if state.exists:
         return merge_insert_only(spark, df, path, keys, evolve_schema, writer, writer_version, state)
     return write_table(spark, df, path, keys, writer, writer_version, state)

@@ -6,6 +6,8 @@ same code works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -71,14 +73,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Move many files into existing folders, reusing one file-system handle."""
+    """Move many files into existing folders, several at a time: each move mostly waits for the file system."""
     if not moves:
         return
     fs = filesystem(spark, moves[0][0])
     path = _path_class(spark)
-    for source, target in moves:
-        if not fs.rename(path(source), path(target)):
-            raise OSError(f"could not move {source} to {target}")
+
+    def move(pair: tuple[str, str]) -> None:
+        if not fs.rename(path(pair[0]), path(pair[1])):
+            raise OSError(f"could not move {pair[0]} to {pair[1]}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(move, moves))
 
 
 def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
