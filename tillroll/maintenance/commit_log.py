@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 LOG_COLUMNS = [
     "table_path",
@@ -262,3 +261,91 @@ def table_log_audit(log: DataFrame, storage: DataFrame) -> DataFrame:
     )
     issues = repeated.unionByName(gaps).unionByName(backwards).unionByName(missing).unionByName(untracked)
     return issues.filter(F.col("count") > 0).select("table_path", "issue", F.col("count").cast("bigint"))
+
+
+def schema_changes(schemas: DataFrame, log: DataFrame) -> DataFrame:
+    """Columns whose presence or type differs from the table's previous recorded schema.
+
+    ``schemas`` has one row per ``table_path``, ``version`` and
+    ``column_name`` with its ``data_type``, for the versions that set a
+    schema. ``operation`` is that of the version in the ``log``. A merge may
+    only add columns: ``allowed`` is false where it did anything else.
+    """
+    columns = schemas.select("table_path", "version", "column_name", "data_type").dropDuplicates(["table_path", "version", "column_name"])
+    in_order = Window.partitionBy("table_path").orderBy("version")
+    versions = columns.select("table_path", "version").distinct()
+    versions = versions.withColumn("_next", F.lead("version").over(in_order)).withColumn("_first", F.min("version").over(in_order))
+    known = columns.join(versions, ["table_path", "version"])
+    new = known.filter(F.col("version") > F.col("_first")).select("table_path", "version", "column_name", F.col("data_type").alias("new_type"))
+    old = known.filter(F.col("_next").isNotNull()).select("table_path", F.col("_next").alias("version"), "column_name", F.col("data_type").alias("old_type"))
+    changed = old.join(new, ["table_path", "version", "column_name"], "full").filter(~F.col("old_type").eqNullSafe(F.col("new_type")))
+    operations = log.groupBy("table_path", "version").agg(F.min("operation").alias("operation"))
+    change = F.when(F.col("old_type").isNull(), "added").when(F.col("new_type").isNull(), "removed").otherwise("retyped")
+    return (
+        changed.withColumn("change", change)
+        .join(operations, ["table_path", "version"], "left")
+        .withColumn("allowed", (F.col("change") == "added") | ~F.col("operation").eqNullSafe(F.lit("MERGE")))
+        .select("table_path", "version", "column_name", "change", "old_type", "new_type", "operation", "allowed")
+    )
+
+
+#: Versions are numbered below two to this power.
+_VERSION_BITS = 40
+
+
+def _blocks_of_range(begin: Column, end: Column) -> Column:
+    """The few aligned blocks of 1, 2, 4, ... versions that make up ``begin`` to ``end`` (exclusive)."""
+
+    def at_size(bits: Column) -> Column:
+        size = F.pow(F.lit(2), bits).cast("long")
+        first, last = F.ceil(begin / size), F.floor(end / size)
+        blocks = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 1, last - 1))
+        return F.when(first < last, F.transform(F.array_distinct(F.array_compact(blocks)), lambda b: F.struct(bits.alias("bits"), b.alias("block"))))
+
+    sizes = F.sequence(F.lit(0), F.lit(_VERSION_BITS))
+    return F.flatten(F.array_compact(F.transform(sizes, at_size)))
+
+
+def restorable_versions(log: DataFrame, storage: DataFrame, retention_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Per table and version: the files it needs, how many storage lacks, and until when it can be restored.
+
+    A version needs the files added by then and removed at none of the
+    versions up to it. ``restorable_until`` is when the first needed file may
+    be deleted: the earliest commit that removed one, plus the retention.
+    A file is needed for a range of versions. The ranges are cut into aligned
+    blocks, so that versions find them by equality, not by comparing every
+    version with every file.
+    """
+    rows = distinct_log(log)
+    is_remove = F.col("action") == "remove"
+    files = rows.groupBy("table_path", "file_path").agg(
+        F.min(F.when(F.col("action") == "add", F.col("version"))).alias("_from"),
+        F.min(F.when(is_remove, F.col("version"))).alias("_removed"),
+        F.min(F.when(is_remove, F.col("committed_at"))).alias("_removed_at"),
+    )
+    listed = storage.select(F.col("file_path").alias("_listed")).distinct()
+    files = files.join(listed, files["file_path"] == listed["_listed"], "left")
+    needed = files.select(
+        "table_path",
+        F.explode(_blocks_of_range(F.col("_from"), F.coalesce("_removed", F.lit(1 << _VERSION_BITS)))).alias("_at"),
+        "_removed_at",
+        F.col("_listed").isNull().cast("int").alias("_missing"),
+    )
+    per_block = needed.groupBy("table_path", "_at").agg(
+        F.count(F.lit(1)).alias("_files"), F.sum("_missing").alias("_missing"), F.min("_removed_at").alias("_removed_at")
+    )
+    sizes = F.sequence(F.lit(0), F.lit(_VERSION_BITS))
+    around = F.transform(sizes, lambda bits: F.struct(bits.alias("bits"), F.floor(F.col("version") / F.pow(F.lit(2), bits)).alias("block")))
+    versions = rows.select("table_path", "version").distinct().withColumn("_at", F.explode(around))
+    found = (
+        versions.join(per_block, ["table_path", "_at"], "left")
+        .groupBy("table_path", "version")
+        .agg(
+            F.coalesce(F.sum("_files"), F.lit(0)).alias("needed_files"),
+            F.coalesce(F.sum("_missing"), F.lit(0)).alias("missing_files"),
+            F.min("_removed_at").alias("_removed_at"),
+        )
+    )
+    restorable = F.col("missing_files") == 0
+    until = F.col("_removed_at") + F.make_interval(hours=F.lit(retention_hours))
+    return found.select("table_path", "version", "needed_files", "missing_files", restorable.alias("restorable"), F.when(restorable, until).alias("restorable_until"))

@@ -274,3 +274,25 @@ def landing_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
         "corrupt_lines",
         "item_rows",
     )
+
+
+def quarantine_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed basket file: its lines, corrupt lines, and these as a share of its landing day's lines."""
+    files = landing_file_status(spark, source_dir).withColumn("lines", F.col("lines") - F.col("blank_lines"))
+    of_day = F.sum("lines").over(Window.partitionBy("dir_date"))
+    return files.select("dir_date", "path", "lines", "corrupt_lines", F.try_divide("corrupt_lines", of_day).alias("day_share"))
+
+
+_DELIVERY = r"^landing/sales/transactions/d=([0-9]{4}-[0-9]{2}-[0-9]{2})/transactions-([0-9]+)(-resent)?\.json$"
+
+
+def delivery_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a site delivered no basket file, between its first and last delivery."""
+    day = F.try_to_date(F.regexp_extract("path", _DELIVERY, 1), "yyyy-MM-dd")
+    files = inputs.landed_files(spark, source_dir).filter(F.col("path").rlike(_DELIVERY))
+    delivered = files.select(F.regexp_extract("path", _DELIVERY, 2).alias("site"), day.alias("day")).filter("day IS NOT NULL").distinct()
+    pairs = delivered.withColumn("_before", F.lag("day").over(Window.partitionBy("site").orderBy("day")))
+    missing = F.date_diff("day", "_before") - 1
+    return pairs.filter(missing > 0).select(
+        "site", F.date_add("_before", 1).alias("first_missing"), F.date_sub("day", 1).alias("last_missing"), missing.alias("days")
+    )

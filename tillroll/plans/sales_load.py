@@ -15,6 +15,7 @@ is merged into.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,7 @@ def run_sales_load(
     delete_expired: bool = False,
     customers: str = "sales/customers",
     products: str = "sales/products",
+    expired_in_hours: int = 0,
 ) -> SalesLoad:
     """Ingest the landing folder into ``lake_root/{transactions,customers,products}``.
 
@@ -90,7 +92,8 @@ def run_sales_load(
     ``{"transactions": ("customer_id", "date_of_purchase")}``). Every key is
     checked before the first write. ``customers`` and ``products`` are a
     folder or a file below the landing folder. The result also holds each
-    table's history, one row per load with the newest first.
+    table's history, one row per load with the newest first, and its files
+    that retention would delete ``expired_in_hours`` after the load.
     """
     keys = {
         "transactions": TRANSACTIONS_KEYS,
@@ -109,7 +112,8 @@ def run_sales_load(
         path = f"{lake}/{name}"
         result.commits[name] = store.create_or_merge(spark, df, path, keys[name])
         result.history[name] = retention.history(spark, path)
-        result.expired[name] = retention.vacuum(spark, path, retention_hours, delete=delete_expired)
+        as_of = _dt.datetime.now(_dt.timezone.utc) + _dt.timedelta(hours=expired_in_hours)
+        result.expired[name] = retention.vacuum(spark, path, retention_hours, delete=delete_expired, as_of=as_of)
 
     stored = {name: load_table(spark, f"{lake}/{name}") for name in cleaned}
     register_views(stored)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import dir_date, month_start, timestamp_from_text
 from tillroll.operators.baskets import BASKET_KEY, basket_rows, baskets, revenue
-from tillroll.operators.dimensions import customer_scores, left_lookup, product_lookup
+from tillroll.operators.dimensions import customer_scores, left_lookup, product_lookup, with_file_order
+from tillroll.operators.value_history import value_periods, with_value_on_day
 from tillroll.plans import inputs
 from tillroll.sinks.scratch import materialise
 
@@ -447,3 +448,15 @@ def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         revenue().alias("revenue"),
         _basket_count().alias("baskets"),
     )
+
+
+def customer_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's loyalty scores over time, with the period in which each was valid."""
+    rows = inputs.customer_rows(spark, source_dir, keep=["path", "line_no"])
+    return value_periods(with_file_order(rows, inputs.landed_files(spark, source_dir)), "customer_id", "loyalty_score")
+
+
+def transactions_with_score_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line items with the loyalty score that their customer had at the end of the day of purchase."""
+    periods = customer_score_history(spark, source_dir)
+    return with_value_on_day(inputs.items(spark, source_dir), periods, "customer_id", "date", "loyalty_score", "score_at_purchase")

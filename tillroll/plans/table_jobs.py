@@ -147,25 +147,46 @@ def quarantine_corrupt_lines(spark: SparkSession, source_dir: str, root: str | N
     return store.read_table(spark, f"{root}/corrupt_lines")
 
 
-def _delivery_batches(rows: DataFrame, listing: DataFrame) -> DataFrame:
-    ordered = with_file_order(rows, listing)
-    return ordered.withColumn("_delivery", F.struct("_modified_at", "path"))
+def transactions_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A stored table of each basket's first delivery, however often its line or file was delivered.
+
+    A basket is known by its customer and purchase time; baskets that lack
+    either can't be recognised again and all count.
+    """
+    path = fs.new_work_dir(spark, "transactions_deduplicated") + "/transactions"
+    delivery = ["landed_at", "path", "line_no"]
+    basket = ["customer_id", "date_of_purchase"]
+    first = first_batch_rows(inputs.items(spark, source_dir, keep=delivery), basket, F.struct(*delivery))
+    store.create_or_merge(spark, first.select(*TRANSACTION_COLUMNS), path, basket)
+    return store.read_table(spark, path)
+
+
+def _load_deliveries(spark: SparkSession, rows: DataFrame, lines: DataFrame, listing: DataFrame, path: str, key: str, columns: list[str], late: list[str]) -> DataFrame:
+    """Load each file's rows in order of arrival, also files without rows, and read the table back."""
+    delivery = F.struct("_modified_at", "path")
+    files = with_file_order(lines.select("path").distinct(), listing).select(delivery.alias("file"))
+    backfill.load_in_order(spark, with_file_order(rows, listing), path, [key], delivery, columns, batches=files, late_columns=late)
+    table = store.read_table(spark, path)
+    return table.select(*(F.col(c) if c in table.columns else F.lit(None).cast("string").alias(c) for c in columns))
 
 
 def customers_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer deliveries loaded file by file in arrival order, insert-only on customer_id."""
+    """Customer deliveries loaded file by file in arrival order, insert-only on customer_id.
+
+    The table gains the column home_store with the first file that brings it.
+    """
     path = fs.new_work_dir(spark, "customers_load") + "/customers"
-    rows = _delivery_batches(inputs.customer_rows(spark, source_dir, keep=["path"]), inputs.landed_files(spark, source_dir))
-    backfill.load_in_order(spark, rows, path, ["customer_id"], F.col("_delivery"), CUSTOMER_COLUMNS)
-    return store.read_table(spark, path).select(*CUSTOMER_COLUMNS)
+    lines, listing = inputs.table(spark, source_dir, "customer_lines"), inputs.landed_files(spark, source_dir)
+    rows = inputs.customer_rows(spark, source_dir, keep=["path"])
+    return _load_deliveries(spark, rows, lines, listing, path, "customer_id", CUSTOMER_COLUMNS, late=["home_store"])
 
 
 def products_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product catalog deliveries loaded in arrival order, insert-only on product_id."""
     path = fs.new_work_dir(spark, "products_load") + "/products"
-    rows = _delivery_batches(inputs.product_rows(spark, source_dir, keep=["path"]), inputs.landed_files(spark, source_dir))
-    backfill.load_in_order(spark, rows, path, ["product_id"], F.col("_delivery"), PRODUCT_COLUMNS)
-    return store.read_table(spark, path).select(*PRODUCT_COLUMNS)
+    lines, listing = inputs.table(spark, source_dir, "product_lines"), inputs.landed_files(spark, source_dir)
+    rows = inputs.product_rows(spark, source_dir, keep=["path"])
+    return _load_deliveries(spark, rows, lines, listing, path, "product_id", PRODUCT_COLUMNS, late=[])
 
 
 def load_reconciliation_by_day(spark: SparkSession, source_dir: str) -> DataFrame:

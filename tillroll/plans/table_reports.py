@@ -44,3 +44,13 @@ def expired_files(spark: SparkSession, source_dir: str, retention_hours: int = c
 def table_log_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commit-log and storage issues per table: repeats, gaps, clock going back, missing and untracked files."""
     return commit_log.table_log_audit(_log(spark, source_dir), _storage(spark, source_dir))
+
+
+def table_schema_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that a load added to, removed from or retyped in a managed table, and whether it was allowed to."""
+    return commit_log.schema_changes(inputs.table(spark, source_dir, "table_schemas"), _log(spark, source_dir))
+
+
+def restorable_versions(spark: SparkSession, source_dir: str, retention_hours: int = commit_log.DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Versions of each managed table that storage can still restore, and until when retention leaves them so."""
+    return commit_log.restorable_versions(_log(spark, source_dir), _storage(spark, source_dir), retention_hours)

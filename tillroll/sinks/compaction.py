@@ -1,4 +1,4 @@
-"""Combining the small files that many loads leave in a stored table."""
+"""Replacing some files of a stored table in one step, such as the small ones that many loads leave."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ TARGET_BYTES = 128 << 20
 
 
 def replace_files(
-    spark: SparkSession, path: str, operation: str, replaced: DataFrame, rows: DataFrame | None, keys, source_rows: int, parts: int
+    spark: SparkSession, path: str, operation: str, replaced: DataFrame, rows: DataFrame, keys, source_rows: int, parts: int | None = None
 ) -> int:
     """Put ``rows`` in the place of some live files (log rows ``replaced``) in one step; returns the new version.
 
@@ -23,19 +23,16 @@ def replace_files(
     version = state.version + 1
     load = publish.new_load(path, "write")
     staged = f"{load.staging}/table"
+    # In key order each file holds a narrow range of keys, so that merges can leave most files out.
+    order = [*keys, F.xxhash64(*rows.columns)]
+    rows.repartitionByRange(*([parts] if parts else []), *order).write.parquet(staged)
+    fs.delete(spark, f"{staged}/_SUCCESS")
     added = []
-    if rows is None:
-        fs.mkdirs(spark, staged)
-    else:
-        # In key order each file holds a narrow range of keys, so that merges can leave most files out.
-        order = [*keys, F.xxhash64(*rows.columns)]
-        rows.repartitionByRange(parts, *order).write.parquet(staged)
-        fs.delete(spark, f"{staged}/_SUCCESS")
-        staged_files = store._staged_files(spark, staged, keys)
-        added = [f for f in staged_files if f[2]]
-        for name, _, n, _ in staged_files:
-            if not n:
-                fs.delete(spark, f"{staged}/{name}")
+    for file in store._staged_files(spark, staged, keys):
+        if file[2]:
+            added.append(file)
+        else:
+            fs.delete(spark, f"{staged}/{file[0]}")
     now = store._now()
     log_rows = store._commit_rows(path, version, operation, tuple(keys), source_rows, added, state.schema, None, None, now)
     removed = store.file_rows(replaced, path, version, operation, "remove", keys, source_rows, state.schema, now)

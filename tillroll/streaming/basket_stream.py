@@ -72,6 +72,7 @@ def apply_batch(
             columns=TRANSACTION_COLUMNS,
             writer=writer,
             writer_version=batch_id,
+            batches=lines.select(F.struct("landed_at", "path")).distinct(),
         )
     finally:
         lines.unpersist()
@@ -98,3 +99,18 @@ def start_basket_stream(
     if available_now:
         stream = stream.trigger(availableNow=True)
     return stream.start()
+
+
+def stream_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per applied basket file: the table version and the stream batch that applied it.
+
+    The record is written in the same step as the file's rows, so a restart
+    can neither skip a file here nor repeat one.
+    """
+    applied = store.read_log(spark, table_path).filter(F.col("writer").isNotNull())
+    file = F.from_json("batch", "batch struct<landed_at: timestamp, path: string>")["batch"]
+    return (
+        applied.groupBy("version", "operation", "source_rows", F.col("writer_version").alias("batch_id"), file.alias("_file"))
+        .agg(F.sum("num_records").alias("inserted_rows"))
+        .select("_file.path", "_file.landed_at", "version", "operation", "source_rows", "inserted_rows", "batch_id")
+    )
