@@ -6,7 +6,10 @@ wrote, and all but the last return the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import build_index, find_passages
@@ -14,7 +17,7 @@ from tillroll.llm.languages import identify_languages, learn_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import group_near_duplicates
 from tillroll.llm.queries import END_ID, default_tokenizer
-from tillroll.llm.stages import stored
+from tillroll.llm.stages import settled, stored
 from tillroll.llm.token_store import new_store_path, read_documents, write_token_store
 from tillroll.sources.paths import work_root
 
@@ -23,47 +26,66 @@ from tillroll.sources.paths import work_root
 LEAST_ITEM_WORDS = 5
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, so that rows with a null or repeated id keep apart."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def _fresh(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, so that rows with a null or repeated id keep apart, and its column's name.
 
+    A row's number comes from its place in its file, so ``docs`` isn't copied
+    unless it was computed.
+    """
+    number, file, begin = (_fresh(docs, name) for name in ("_row", "_file", "_first"))
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(number))
+    except AnalysisException:
+        return _numbered(stored(docs, "documents"))
+    first = F.row_number().over(Window.orderBy(file)) * (1 << 40)  # one row for each file
+    files = stored(placed.select(file).distinct().select(file, first.alias(begin)), "document-files")
+    return placed.join(files, file).withColumn(number, F.col(begin) + F.col(number)).drop(file, begin), number
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("_row").alias("doc_id"), "text")
 
+def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """The rows of ``docs`` without those that ``decide`` returns, which gets them with a number as ``doc_id``.
 
-def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is a ``doc_id`` of ``rows``."""
-    return docs.join(rows.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
+    Only these numbers are stored. As they are few, Spark mostly sends them to
+    the documents rather than the documents through a shuffle.
+    """
+    numbered, number = _numbered(docs)
+    dropped = settled(lambda: decide(numbered.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number)), label)
+    return numbered.join(dropped, number, "left_anti").select(*docs.columns)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without letters."""
-    numbered = _numbered(docs)
-    found = identify_languages(_by_row(numbered), learn_languages(docs))
-    return _keep(numbered, found.filter(F.size("languages") > 0))
+    model = learn_languages(docs)
+    return _keep(docs, lambda rows: identify_languages(rows, model).filter(F.size("languages") == 0), "no-language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates (similarity of 0.8 or more)."""
-    numbered = _numbered(docs)
-    groups = group_near_duplicates(_by_row(numbered), percent=80)
-    return _keep(numbered, groups.filter(F.col("doc_id") == F.col("component_id")))
+    copies = F.col("doc_id") != F.col("component_id")
+    return _keep(docs, lambda rows: group_near_duplicates(rows, percent=80).filter(copies), "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole item of ``LEAST_ITEM_WORDS`` to nine words."""
-    numbered = _numbered(docs)
-    found = find_passages(build_index(_by_row(numbered)), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
-    return _keep(numbered, found.filter(~F.exists("matches", lambda m: m["n_words"] >= LEAST_ITEM_WORDS)))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaked = F.exists("matches", lambda m: m["n_words"] >= LEAST_ITEM_WORDS)
+    return _keep(docs, lambda rows: find_passages(build_index(rows), items, window=10).filter(leaked), "contaminated")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    taken = docs.join(copies.filter("_copies > 0"), same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    doc_id, source, copies = (_fresh(docs, name) for name in ("_id", "_source", "_copies"))
+    mix = settled(lambda: mix_sources(docs).groupBy(F.col("doc_id").alias(doc_id), F.col("source").alias(source)).agg(F.max("copies").alias(copies)), "mix")
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source))
+    taken = docs.join(mix.filter(F.col(copies) > 0), same)
+    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
