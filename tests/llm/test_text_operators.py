@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tillroll.llm import components, near_duplicates, pitman_yor, repeated_text, storage
+from tillroll.llm import components, near_duplicates, pitman_yor, repeated_text, stages, storage
 from tillroll.llm.contamination import build_index, covered_words, find_passages
 from tillroll.llm.encoding import WordEncoder
 from tillroll.llm.languages import identify_languages, learn_languages
@@ -346,3 +346,27 @@ def test_pipeline_keeps_documents_that_share_only_a_word_with_the_benchmark(spar
     texts = ["yes, it rained all day", "tell me who painted the night watch", "so one two three four five six seven eight nine ten", "one two three four five six", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()} == {0, 3, 4}
+
+
+def test_pipeline_with_odd_rows_and_clashing_columns(spark, scratch):
+    """Null and repeated ids stay apart, and columns named like the stages' own come out unchanged."""
+    benchmark = [("1", "leaked words one two three four five six seven eight nine")]
+    spark.createDataFrame(benchmark, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["first text of its own", "second text that differs", "third text, again other words", None, benchmark[0][1], "42"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5]), (9, texts[0])]
+    clashing = ["_row", "_file", "_id", "_source", "_copies", "_first"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", F.lit("a").alias("source"), F.lit("en").alias("lang"), *(F.lit(c).alias(c) for c in clashing))
+    docs.repartition(2).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for stage in (corpus_pipeline.keep_languages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        docs = stages.stored(stage(spark, docs, scratch), "stage")
+    assert sorted(r.text for r in docs.collect()) == sorted(texts[:3])
+    mixed = corpus_pipeline.mix_by_source(spark, docs, scratch)
+    assert mixed.columns == docs.columns
+    assert all(r[c] == c for r in mixed.collect() for c in clashing)
+
+
+def test_pipeline_of_an_empty_table(spark, empty, scratch):
+    empty.select("doc_id", "text", "lang", "source").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

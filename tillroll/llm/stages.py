@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from tillroll.sources.paths import new_work_dir
+from tillroll.sources import paths
+
+#: Folders that ``stored`` wrote for the result that is being computed, if any.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -13,6 +19,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     What follows starts from that table: it is computed once, and lost
     executors don't bring its whole lineage back.
     """
-    path = new_work_dir(df.sparkSession, label)
+    path = paths.new_work_dir(df.sparkSession, label)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(result: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``result`` returns, then delete the tables that it stored on the way there."""
+    made: list[str] = []
+    within = _made.set(made)
+    try:
+        df = result()
+    finally:
+        _made.reset(within)
+    table = stored(df, label)
+    for path in made:
+        paths.delete(df.sparkSession, path, recursive=True)
+    return table
