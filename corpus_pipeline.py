@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import build_index, find_passages
 from tillroll.llm.languages import identify_languages, learn_languages
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import take_mix
 from tillroll.llm.near_duplicates import group_near_duplicates
 from tillroll.llm.queries import END_ID, default_tokenizer
 from tillroll.llm.stages import settled, stored
@@ -81,11 +81,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    doc_id, source, copies = (_fresh(docs, name) for name in ("_id", "_source", "_copies"))
-    mix = settled(lambda: mix_sources(docs).groupBy(F.col("doc_id").alias(doc_id), F.col("source").alias(source)).agg(F.max("copies").alias(copies)), "mix")
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source))
-    taken = docs.join(mix.filter(F.col(copies) > 0), same)
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    return take_mix(docs)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

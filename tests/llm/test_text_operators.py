@@ -21,7 +21,7 @@ from tillroll.llm.encoding import WordEncoder
 from tillroll.llm.languages import identify_languages, learn_languages
 from tillroll.llm.licence_texts import NOTICES, PHRASES
 from tillroll.llm.licences import NoticeAutomaton, scan_licences
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import mix_sources, take_mix
 from tillroll.llm.near_duplicates import group_near_duplicates, shingles
 from tillroll.llm.queries import default_tokenizer
 from tillroll.llm.suffix_array import permuted_common_prefixes, repeated_starts, suffix_array
@@ -370,3 +370,10 @@ def test_pipeline_of_an_empty_table(spark, empty, scratch):
     empty.select("doc_id", "text", "lang", "source").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_mixed_documents_are_those_that_the_mix_takes(spark, docs):
+    unique = docs.dropDuplicates(["doc_id"]).drop("row")
+    copies = {r.doc_id: r.copies for r in mix_sources(unique).collect() if r.copies}
+    assert Counter(r.doc_id for r in take_mix(unique).collect()) == copies
+    assert take_mix(unique).columns == unique.columns

@@ -43,6 +43,49 @@ def source_targets(sources: DataFrame, max_passes: int) -> DataFrame:
     )
 
 
+def _measured(docs: DataFrame, size: Column | None, priority: Column | None, *columns: Column) -> DataFrame:
+    words = F.regexp_count("text", F.lit(WORD)) if size is None else size
+    return docs.select(
+        "doc_id",
+        "source",
+        F.coalesce(words, F.lit(0)).cast("long").alias("size"),
+        (F.lit(1.0) if priority is None else priority).cast("double").alias("_priority"),
+        *columns,
+    )
+
+
+def _ranked(measured: DataFrame, targets: DataFrame, max_passes: int, seed: int) -> DataFrame:
+    """Certain copies of each document, and the rank by which those of its source get a further one."""
+    passes = F.col("target") / F.col("source_size") * F.col("_priority") / F.col("_usual")
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    part = F.col("_expected") - F.col("_certain")
+    # Odds of u over odds of the part, u (1 - p) / ((1 - u) p), as the share x / (1 + x), which keeps their order.
+    above, below = F.col("_u") * (1 - part), (1 - F.col("_u")) * part
+    return (
+        measured.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_expected", F.when(F.col("size") > 0, F.least(F.lit(float(max_passes)), passes)).otherwise(0.0))
+        .withColumn("_certain", F.floor("_expected"))
+        .withColumn("_u", uniform)
+        .withColumn("_rank", F.when((F.col("size") > 0) & (F.col("_certain") < max_passes), above / (above + below)))
+    )
+
+
+def take_mix(docs: DataFrame, max_passes: int = 3, seed: int = 17) -> DataFrame:
+    """``docs``, each as often as ``mix_sources`` takes it.
+
+    The draw leaves one number for each source, the last rank that gets a
+    further copy. With these, every document's copies follow from its own row,
+    so the texts need no shuffle.
+    """
+    drawn, targets = _draw(docs, None, None, None, max_passes, seed)
+    last = drawn.filter(F.col("copies") > F.col("_certain")).groupBy(F.col("_place").alias("_of")).agg(F.max("_rank").alias("_last"))
+    plan = stored(targets.join(last, F.col("_place") == F.col("_of"), "left").drop("_of"), "mix-plan")
+    ranked = _ranked(_measured(docs, None, None, F.struct("*").alias("_document")), plan, max_passes, seed)
+    copies = F.col("_certain") + F.coalesce(F.col("_rank") <= F.col("_last"), F.lit(False)).cast("int")
+    repeated = ranked.withColumn("_copies", copies.cast("int")).filter("_copies > 0")
+    return repeated.select("_document", F.explode(F.sequence(F.lit(1), "_copies"))).select("_document.*")
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column | None = None,
@@ -68,16 +111,13 @@ def mix_sources(
     source's words miss its target by half of one document's size at most,
     or by half of its copies' where rows repeat.
     """
-    words = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    measured = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            F.coalesce(words, F.lit(0)).cast("long").alias("size"),
-            (F.lit(1.0) if priority is None else priority).cast("double").alias("_priority"),
-        ),
-        "mix-sizes",
-    )
+    drawn, _ = _draw(docs, size, weights, priority, max_passes, seed)
+    return drawn.drop("_place", "_certain", "_rank")
+
+
+def _draw(docs: DataFrame, size: Column | None, weights: DataFrame | None, priority: Column | None, max_passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The result of ``mix_sources`` with each document's place in the draw, and the targets of the sources."""
+    measured = stored(_measured(docs, size, priority), "mix-sizes")
     sources = measured.groupBy(F.col("source").alias("_source")).agg(
         F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * F.col("_priority")), F.sum("size")).alias("_usual")
     )
@@ -89,19 +129,7 @@ def mix_sources(
         sources = sources.join(named, F.col("_source").eqNullSafe(F.col("_named")))
     targets = source_targets(sources, max_passes).select("_source", "_place", "_usual", "source_size", "target")
 
-    passes = F.col("target") / F.col("source_size") * F.col("_priority") / F.col("_usual")
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    part = F.col("_expected") - F.col("_certain")
-    # Odds of u over odds of the part, u (1 - p) / ((1 - u) p), as the share x / (1 + x), which keeps their order.
-    above, below = F.col("_u") * (1 - part), (1 - F.col("_u")) * part
-    drawn = (
-        measured.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_expected", F.when(F.col("size") > 0, F.least(F.lit(float(max_passes)), passes)).otherwise(0.0))
-        .withColumn("_certain", F.floor("_expected"))
-        .withColumn("_u", uniform)
-        .withColumn("_rank", F.when((F.col("size") > 0) & (F.col("_certain") < max_passes), above / (above + below)))
-        .withColumn("_range", F.floor(F.col("_rank") * RANK_RANGES))
-    )
+    drawn = _ranked(measured, targets, max_passes, seed).withColumn("_range", F.floor(F.col("_rank") * RANK_RANGES))
 
     # Where do the ranked documents of a source reach the words that its certain copies leave open?
     # One sum per source and range of ranks finds the range; only its documents are sorted.
@@ -119,7 +147,8 @@ def mix_sources(
     in_cut = F.col("_range") == F.col("_cut._range")
     at_rank = F.sum("size").over(Window.partitionBy("_place", "_rank"))
     before = F.sum("size").over(of_source.orderBy("_rank")) - at_rank
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = ["doc_id", "source", "size", "source_size", "target", "_place", "_certain", "_rank"]
     sorted_part = placed.filter(in_cut).select(*columns, (F.col("_certain") + (before + at_rank / 2 < F.col("_cut._open")).cast("int")).cast("int").alias("copies"))
     taken = F.coalesce(F.col("_range") < F.col("_cut._range"), F.col("_range").isNotNull())
-    return placed.filter(~F.coalesce(in_cut, F.lit(False))).select(*columns, (F.col("_certain") + taken.cast("int")).cast("int").alias("copies")).unionByName(sorted_part)
+    whole = placed.filter(~F.coalesce(in_cut, F.lit(False))).select(*columns, (F.col("_certain") + taken.cast("int")).cast("int").alias("copies"))
+    return whole.unionByName(sorted_part), targets
