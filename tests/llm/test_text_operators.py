@@ -377,3 +377,23 @@ def test_mixed_documents_are_those_that_the_mix_takes(spark, docs):
     copies = {r.doc_id: r.copies for r in mix_sources(unique).collect() if r.copies}
     assert Counter(r.doc_id for r in take_mix(unique).collect()) == copies
     assert take_mix(unique).columns == unique.columns
+
+
+def test_related_licences_keep_apart(spark):
+    gnu = NOTICES["gpl-notice"]
+    given = {
+        gnu: ["gpl-notice"],
+        gnu.replace("version 3", "version 2"): ["gpl-notice"],
+        gnu.replace("General", "Affero General"): ["agpl-notice"],
+        f"{gnu.replace('General', 'Lesser General')} Text. {gnu}": ["lgpl-notice", "gpl-notice"],
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "text: CC BY-SA 3.0, image: CC-BY-ND 4.0": ["cc-by-sa", "cc-by-nd"],
+        "Licensed under CC BY-NC-SA": ["cc-by-nc-sa"],
+        "under CC BY-NC-ND 4.0 terms": ["cc-by-nc-nd"],
+        "a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa"],
+        "Creative Commons Attribution Share Alike 4.0": ["cc-by-sa"],
+        "cc by monday 4 0, all rights were reserved": [],
+    }
+    found = scan_licences(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"), NOTICES, PHRASES).orderBy("doc_id").collect()
+    assert [[n.label for n in r.notices] for r in found] == list(given.values())
