@@ -90,5 +90,5 @@ def vacuum(
     """
     expired = materialise(spark, expired_files(spark, path, retention_hours, as_of), "expired-files")
     if delete:
-        delete_files(expired.select("location"))
+        delete_files(expired.select("location"), emptied_folders=True)
     return expired
