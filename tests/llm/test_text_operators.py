@@ -127,6 +127,38 @@ def test_near_duplicates(docs, empty, texts, monkeypatch, piece):
     assert group_near_duplicates(empty).count() == 0
 
 
+def test_a_large_family_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE", 40)
+    rng = random.Random(3)
+    # Two groups and single texts that share much of one passage, made up for the test.
+    passage = [str(rng.random()) for _ in range(200)]
+    other = passage[:130] + [str(rng.random()) for _ in range(70)]
+    texts = [" ".join([*(passage if i % 3 else other), str(i)]) for i in range(300)]
+    texts += [" ".join(passage[:150] + [str(rng.random()) for _ in range(30)]) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(docs).collect()}
+    assert found == {None: None, **{i: int(i % 3 > 0) for i in range(300)}, **{i: i for i in range(300, 320)}}
+
+
+def test_meetings_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE", 100)
+
+    def dealt(n: int) -> tuple[int, int]:
+        rows = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(50).alias("n_shingles"), F.lit(0).alias("family"))
+        few_apart = rows.withColumn("group", F.when(F.col("doc_id") < 10, F.col("doc_id")).otherwise(10))
+        return near_duplicates.deal_parts(rows).count(), near_duplicates.deal_groups(few_apart, 80).count()
+
+    (parts, groups), (more_parts, more_groups) = dealt(2000), dealt(20000)
+    assert parts < 2000 * 1.2 and more_parts < 11 * parts
+    assert groups < 2000 * 1.3 and more_groups < 11 * groups
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_similar_sets_share_a_table(percent):
+    keys, alike = near_duplicates.collection_size(percent), (percent / 100) ** near_duplicates.HASHES_IN_KEY
+    assert (1 - (1 - alike) ** keys) ** 2 >= 0.9999
+
+
 def test_components_by_joins_and_in_one_task_agree(spark, monkeypatch):
     rng = random.Random(5)
     links = [(rng.randrange(90), rng.randrange(90)) for _ in range(70)] + [(i, i + 1) for i in range(100, 120)] + [(3, 3), (None, 4)]
