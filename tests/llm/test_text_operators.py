@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tillroll.llm import components, near_duplicates, pitman_yor, repeated_text, stages, storage
+from tillroll.llm import components, contamination, near_duplicates, pitman_yor, repeated_text, stages, storage
 from tillroll.llm.contamination import build_index, covered_words, find_passages
 from tillroll.llm.encoding import WordEncoder
 from tillroll.llm.languages import identify_languages, learn_languages
@@ -215,7 +215,9 @@ def test_languages(spark, docs, empty):
     assert identify_languages(empty, model).count() == 0
 
 
-def test_contamination(spark, docs, empty, texts):
+@pytest.mark.parametrize("block_words", [30, 250_000])
+def test_contamination(spark, docs, empty, texts, monkeypatch, block_words):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
     items = [(str(i), " ".join((texts[i] or "").split()[3:20])) for i in range(0, 50, 5)] + [("short", "a"), ("none", "!"), ("null", None)]
     windows: dict[tuple, set] = {}
     for item, text in items:

@@ -5,13 +5,15 @@ The index is split by documents into segments, so a search runs in every
 segment on its own. For a phrase it takes the positions of its rarest word,
 shifted by the word's place in the phrase, and keeps those that the lists of
 the other words confirm, rarest first. The index is built once and serves any
-number of test sets.
+number of test sets. Tasks write the test set's windows to files in blocks, and
+every search task reads these one by one, so a test set may be of any size.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
-from itertools import groupby
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stages import stored
+from tillroll.llm.stages import new_folder, stored
+from tillroll.llm.storage import new_file, read_range
 from tillroll.llm.words import hashes, plain_words
 
 #: Words per segment; only a single longer document makes a larger one.
 SEGMENT_WORDS = 1 << 22
 
-#: Test words looked for in one pass over the index. Larger test sets take more passes.
-BLOCK_WORDS = 1_000_000
+#: Test words that are looked for at once; a task takes one block of them after the other.
+BLOCK_WORDS = 250_000
 
 #: Unused places between two documents of a segment, so that no phrase spans both.
 _GAP = 1 << 10
@@ -141,49 +144,80 @@ class _Segment:
         return places[np.searchsorted(places, low) : np.searchsorted(places, high)].tolist()
 
 
-def _search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int, slop: int | None) -> DataFrame:
-    """Matches of a block of test items in every document of the index."""
+def _windows(items: list[tuple[str, list[bytes]]], window: int) -> bytes:
+    """A block of test items for the search: its words' hashes, each window with the items and places it comes from, and the ids."""
     terms = {w: i for i, w in enumerate(sorted({w for _, words in items for w in words}))}
     windows: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
     for number, (_, words) in enumerate(items):
         coded = [terms[w] for w in words]
-        for start in range(max(1, len(coded) - window + 1) if coded else 0):
+        for start in range(max(1, len(coded) - window + 1)):
             windows[tuple(coded[start : start + window])].append((number, start))
-    shared = index.sparkSession.sparkContext.broadcast((hashes(list(terms)), dict(windows), [item_id for item_id, _ in items]))
+    return pickle.dumps((hashes(list(terms)), dict(windows), [item_id for item_id, _ in items]))
 
-    def search(batches):
-        wanted, windows, item_ids = shared.value
-        for batch in batches:
-            for row in batch.to_pylist():
-                segment = _Segment(row, wanted)
-                lengths = np.array(row["n_words"])
-                firsts = np.cumsum(lengths + _GAP) - lengths - _GAP
-                hits, loose = [], []
-                for phrase, origins in windows.items():
-                    if segment.size[list(phrase)].min() == 0:
-                        continue
-                    places = segment.phrase(phrase).tolist()
-                    hits += [(number, place - start, place, start, len(phrase)) for place in places for number, start in origins]
-                    if slop is not None:
-                        near = [(a, b) for a, b in segment.near(phrase, len(phrase) + slop) if a not in places]
-                        loose += [(a, number, start, b - a + 1, False) for a, b in near for number, start in origins]
-                matches = defaultdict(list)
-                # Windows of an item that follow each other in the text are one longer match.
-                hits.sort()
-                runs = groupby(enumerate(hits), key=lambda x: (x[1][0], x[1][1], x[1][2] - x[0]))
-                for _, run in runs:
-                    run = [hit for _, hit in run]
-                    number, _, place, start, _ = run[0]
-                    loose.append((place, number, start, run[-1][2] + run[-1][4] - place, True))
-                for place, number, start, n, exact in sorted(loose):
-                    doc = int(np.searchsorted(firsts, place, "right")) - 1
-                    matches[doc].append({"item_id": item_ids[number], "item_start": start, "start": place - int(firsts[doc]), "n_words": n, "exact": exact})
-                n = len(lengths)
-                kind = pa.list_(pa.struct([("item_id", pa.string()), ("item_start", pa.int32()), ("start", pa.int64()), ("n_words", pa.int32()), ("exact", pa.bool_())]))
-                columns = [pa.array([row["segment"]] * n), pa.array(range(n), pa.int64()), pa.array(row["doc_ids"], pa.int64()), pa.array(lengths), pa.array([matches.get(i, []) for i in range(n)], kind)]
-                yield pa.RecordBatch.from_arrays(columns, ["segment", "place", "doc_id", "n_words", "matches"])
 
-    return index.mapInArrow(search, f"segment long, place long, doc_id long, n_words long, matches {_MATCHES}")
+def _write_windows(items: DataFrame, window: int, folder: str) -> list[tuple[str, int]]:
+    """Write the windows of all items with words to files of up to ``BLOCK_WORDS`` words, and return these with their sizes.
+
+    Only a single longer item makes a larger file.
+    """
+    texts = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def write(batches):
+        count, block, held = 0, [], 0
+
+        def file():
+            uri, packed = f"{folder}/{TaskContext.get().partitionId()}-{count}", _windows(block, window)
+            with new_file(uri) as out:
+                out.write(packed)
+            return pa.RecordBatch.from_pydict({"uri": [uri], "size": [len(packed)]})
+
+        for batch in batches:
+            for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = plain_words(text)
+                if block and held + len(words) > BLOCK_WORDS:
+                    yield file()
+                    count, block, held = count + 1, [], 0
+                if words:
+                    block.append((item_id, words))
+                    held += len(words)
+        if block:
+            yield file()
+
+    # A word with the space after it takes about six bytes.
+    files = texts.repartition(1 + n_bytes // (6 * BLOCK_WORDS)).mapInArrow(write, "uri string, size long").collect()
+    return [(file.uri, file.size) for file in files]
+
+
+@lru_cache(maxsize=1)
+def _read_windows(uri: str, size: int) -> tuple[np.ndarray, dict, list[str]]:
+    return pickle.loads(read_range(uri, 0, size))
+
+
+def _matches(row: dict, block: tuple[np.ndarray, dict, list[str]], slop: int | None) -> list[tuple[int, dict]]:
+    """Place in the segment and description of each match of a block's items."""
+    wanted, windows, item_ids = block
+    segment = _Segment(row, wanted)
+    hits, found = [], []
+    for phrase, origins in windows.items():
+        if segment.size[list(phrase)].min() == 0:
+            continue
+        places = segment.phrase(phrase)
+        hits += [np.stack(np.broadcast_arrays(number, places - start, places, start, len(phrase))) for number, start in origins if len(places)]
+        if slop is not None:
+            exact = set(places.tolist())
+            near = [(a, b) for a, b in segment.near(phrase, len(phrase) + slop) if a not in exact]
+            found += [(a, number, start, b - a + 1, False) for a, b in near for number, start in origins]
+    if hits:
+        # Windows of an item that follow each other in the text are one longer match.
+        every = np.concatenate(hits, axis=1)
+        every = every[:, np.lexsort(every[2::-1])]
+        number, shift, place, start, size = every
+        follows = (np.diff(number) == 0) & (np.diff(shift) == 0) & (np.diff(place) == 1)
+        first, last = np.flatnonzero(np.append(True, ~follows)), np.flatnonzero(np.append(~follows, True))
+        runs = (place[first], number[first], start[first], place[last] + size[last] - place[first])
+        found += [(*run, True) for run in zip(*(r.tolist() for r in runs))]
+    return [(place, {"item_id": item_ids[number], "item_start": start, "n_words": n, "exact": exact}) for place, number, start, n, exact in sorted(found)]
 
 
 def find_passages(index: DataFrame, items: DataFrame, window: int = 10, slop: int | None = None) -> DataFrame:
@@ -200,23 +234,24 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 10, slop: in
     """
     if not 0 < window < _GAP // 2 or (slop or 0) >= _GAP // 2:
         raise ValueError(f"window and slop must be below {_GAP // 2} words")
-    parts, block, held = [], [], 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    for item_id, text in rows.toLocalIterator():
-        words = plain_words(text)
-        if block and held + len(words) > BLOCK_WORDS:
-            parts.append(_search(index, block, window, slop))
-            block, held = [], 0
-        block.append((item_id, words))
-        held += len(words)
-    parts.append(_search(index, block, window, slop))
-    if len(parts) == 1:
-        return parts[0].drop("segment", "place")
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    together = F.flatten(F.collect_list("matches")).alias("matches")
-    return every.groupBy("segment", "place", "doc_id", "n_words").agg(together).drop("segment", "place")
+    files = _write_windows(items, window, new_folder(index.sparkSession, "test-windows"))
+
+    def search(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths = np.array(row["n_words"])
+                firsts = np.cumsum(lengths + _GAP) - lengths - _GAP
+                matches = defaultdict(list)
+                for uri, size in files:
+                    found = _matches(row, _read_windows(uri, size), slop)
+                    owners = np.searchsorted(firsts, [place for place, _ in found], "right") - 1
+                    for doc, (place, match) in zip(owners.tolist(), found):
+                        matches[doc].append({**match, "start": place - int(firsts[doc])})
+                kind = pa.list_(pa.struct([("item_id", pa.string()), ("item_start", pa.int32()), ("start", pa.int64()), ("n_words", pa.int32()), ("exact", pa.bool_())]))
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(lengths), pa.array([matches.get(i, []) for i in range(len(lengths))], kind)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "matches"])
+
+    return index.mapInArrow(search, f"doc_id long, n_words long, matches {_MATCHES}")
 
 
 def covered_words(matches: Column) -> Column:

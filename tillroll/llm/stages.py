@@ -5,23 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import paths
 
-#: Folders that ``stored`` wrote for the result that is being computed, if any.
+#: Folders that were made for the result that is being computed, if any.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder below the session's checkpoint folder, deleted with a result that is ``settled``."""
+    path = paths.new_work_dir(spark, label)
+    if _made.get() is not None:
+        _made.get().append(path)
+    return path
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and read it back.
 
     What follows starts from that table: it is computed once, and lost
     executors don't bring its whole lineage back.
     """
-    path = paths.new_work_dir(df.sparkSession, label)
-    if _made.get() is not None:
-        _made.get().append(path)
+    path = new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
