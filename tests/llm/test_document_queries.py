@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm import queries
+from tillroll.llm import queries, vector_search
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -193,16 +193,30 @@ def test_text_scores(spark, folder, texts):
         assert r.base_score == pytest.approx(base) and -math.inf < r.score < 0
 
 
-def test_nearest_vectors(spark, scratch):
+@pytest.mark.parametrize("task_blocks, task_queries", [(32, 2048), (1, 2)])
+def test_nearest_vectors(spark, scratch, monkeypatch, task_blocks, task_queries):
+    monkeypatch.setattr(vector_search, "TASK_BLOCKS", task_blocks)
+    monkeypatch.setattr(vector_search, "TASK_QUERIES", task_queries)
     rng = np.random.default_rng(4)
     rows = rng.normal(size=(700, 12)).astype(np.float32)
     rows[300:340] = rows[200]
-    odd = [(800, None), (900, [math.nan] * 12), (1000, [None] * 12), (1001, [math.inf] * 12)]
+    odd = [(800, None), (900, [math.nan] * 12), (1000, [None] * 12), (1001, [math.inf] * 12), (1100, []), (1200, [])]
     spark.createDataFrame([*((i, r.tolist()) for i, r in enumerate(rows)), *odd], "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
     steps = np.floor(1024 * rows.astype(float)).astype(int)
     expected = set()
     for query in range(0, 700, 100):
         best = sorted((-int(steps[query] @ steps[i]), i) for i in range(700) if i != query)[:10]
         expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    expected |= {(1100, 1, 1200, 0), (1200, 1, 1100, 0)}
     found = [tuple(r) for r in queries.nearest_vectors(spark, scratch).collect()]
-    assert len(found) == 70 and set(found) == expected
+    assert len(found) == 72 and set(found) == expected
+
+
+def test_a_search_skips_blocks_below_its_limit():
+    """Blocks that can't reach what a query found beside itself are not scored."""
+    blocks = [(np.arange(4) + 4 * i, np.full((4, 3), i)) for i in range(50)]
+    query, ids = np.array([[1, 1, 1]]), np.array([1000])
+    limits = vector_search.shared_limits(query, ids, blocks[48][1], blocks[48][0], 2)
+    assert limits.tolist() == [144]
+    assert not next(vector_search.search_blocks(query, ids, limits, blocks[:48], 2))[1].size
+    assert next(vector_search.search_blocks(query, ids, limits, blocks, 2))[1].tolist() == [196, 197]
