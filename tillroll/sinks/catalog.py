@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import paths as fs
@@ -21,13 +23,13 @@ def save_table_if_absent(spark: SparkSession, df: DataFrame, name: str, format:
     not ``mode("ignore")``. If a folder the catalog does not know already
     occupies the table's managed location (left by an earlier session
     without a persistent catalog), the table is saved as an external table
-    in a fresh folder of the work root instead; the old folder is left alone.
+    in a new folder beside it; the old folder is left alone.
     """
     if spark.catalog.tableExists(name):
         return False
     writer = df.write.format(format or catalog_format(spark))
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
     if warehouse and fs.exists(spark, f"{warehouse.rstrip('/')}/{name.lower()}"):
-        writer = writer.option("path", fs.new_work_dir(spark, f"table-{name.lower()}"))
+        writer = writer.option("path", f"{warehouse.rstrip('/')}/{name.lower()}-{uuid.uuid4().hex}")
     writer.saveAsTable(name)
     return True
