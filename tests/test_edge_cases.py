@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from removal import remove_files
 
 from tillroll.functions.text import date_from_text, int_from_text
 from tillroll.maintenance import commit_log
@@ -382,16 +383,16 @@ def test_create_into_an_existing_empty_folder_keeps_the_folder(spark, scratch):
     assert store.read_table(spark, path).collect() == [(1, "a")]
 
 
-def test_vacuum_removes_only_expired_retired_files(spark, scratch):
+def test_only_retired_files_expire(spark, scratch):
     path = os.path.join(scratch, "t")
     store.write_table(spark, keyed(spark, [(1, "a")]), path, ["k"])
     store.write_table(spark, keyed(spark, [(2, "b")]), path, ["k"])
     from tillroll.maintenance import retention
 
     later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=200)
-    assert retention.vacuum(spark, path, as_of=later).count() > 0
-    assert os.listdir(os.path.join(store.meta_dir(path), "retired"))  # reported, nothing deleted
-    retention.vacuum(spark, path, as_of=later, delete=True)
+    assert retention.list_expired(spark, path, as_of=later).count() > 0
+    assert os.listdir(os.path.join(store.meta_dir(path), "retired"))  # listed, nothing deleted
+    remove_files(retention.list_expired(spark, path, as_of=later))
     assert os.listdir(os.path.join(store.meta_dir(path), "retired")) == []
     assert store.read_table(spark, path).collect() == [(2, "b")]
-    assert retention.vacuum(spark, path, as_of=later).count() == 0
+    assert retention.list_expired(spark, path, as_of=later).count() == 0

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from removal import remove_files
 
 from test_stopped_loads import Stopped, batch, stop_at, stored_keys
 from tillroll.maintenance import retention
@@ -116,7 +117,7 @@ def test_compaction_keeps_every_row(spark, scratch):
     assert (newest.operation, newest.rows_added, newest.files_removed) == ("COMPACT", 0, 6)
     now = dt.datetime.now(dt.timezone.utc)
     assert retention.expired_files(spark, path, as_of=now + dt.timedelta(hours=160)).count() == 0
-    assert retention.vacuum(spark, path, delete=True, as_of=now + dt.timedelta(hours=169)).count() == 6
+    assert remove_files(retention.list_expired(spark, path, as_of=now + dt.timedelta(hours=169))) == 6
     assert sorted(map(str, spark.read.parquet(path).collect())) == before
     assert store.merge_insert_only(spark, spark.createDataFrame([(5, "new"), (9, "new")], "k int, v string"), path, "k").inserted_rows == 1
 

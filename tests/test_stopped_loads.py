@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from removal import remove_files
 
 from tillroll.functions.csv import fields
 from tillroll.functions.text import timestamp_from_text
@@ -31,7 +32,7 @@ def stop_at(monkeypatch, module, name):
 
 def stored_keys(spark, path) -> list:
     later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=200)
-    retention.vacuum(spark, path, delete=True, as_of=later)
+    remove_files(retention.list_expired(spark, path, as_of=later))
     return sorted((r.k for r in store.read_table(spark, path).collect()), key=str)
 
 

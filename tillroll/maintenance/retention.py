@@ -3,7 +3,8 @@
 A stored table's storage is its data folder plus the ``retired`` and
 ``staging`` areas of its ``.meta`` folder. Files there that the log does
 not count as live expire once retired (or, for crash leftovers, written)
-longer ago than the retention period. Deletion is a separate, opt-in step.
+longer ago than the retention period. They are only listed: deleting them is
+left to the owner of the table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from tillroll.maintenance import commit_log
 from tillroll.sinks import store
 from tillroll.sinks.scratch import materialise
 from tillroll.sources import paths as fs
-from tillroll.sources.task_files import delete_files
 
 
 def history(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +56,7 @@ def expired_files(
     retention_hours: int = commit_log.DEFAULT_RETENTION_HOURS,
     as_of: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Files of a stored table that a vacuum with this retention would delete.
+    """Files of a stored table that are no longer needed under this retention.
 
     ``as_of`` defaults to now. A retired file's age counts from the load
     that retired it.
@@ -74,21 +74,15 @@ def expired_files(
     return expired.join(listing.filter(away).select("file_path", "location"), "file_path").dropDuplicates(["location"])
 
 
-def vacuum(
+def list_expired(
     spark: SparkSession,
     path: str,
     retention_hours: int = commit_log.DEFAULT_RETENTION_HOURS,
-    delete: bool = False,
     as_of: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Report, and when ``delete`` is set remove, a stored table's expired files.
+    """The expired files of a stored table, as a stored list that stays the same while they are deleted.
 
-    Returns the expired files found, as a stored list: the listing it comes
-    from changes under the deletion. Only files of the table's own retired
-    and staging areas can expire, never live data. Tasks delete the files,
-    so neither the list nor the deletions pass through the driver.
+    Only files of the table's own retired and staging areas can expire, never
+    live data. ``location`` is each file's full path. Nothing is deleted here.
     """
-    expired = materialise(spark, expired_files(spark, path, retention_hours, as_of), "expired-files")
-    if delete:
-        delete_files(expired.select("location"), emptied_folders=True)
-    return expired
+    return materialise(spark, expired_files(spark, path, retention_hours, as_of), "expired-files")

@@ -81,7 +81,6 @@ def run_sales_load(
     lake_root: str,
     keys: dict[str, tuple[str, ...]] | None = None,
     retention_hours: int = 168,
-    delete_expired: bool = False,
     customers: str = "sales/customers",
     products: str = "sales/products",
     expired_in_hours: int = 0,
@@ -93,7 +92,7 @@ def run_sales_load(
     checked before the first write. ``customers`` and ``products`` are a
     folder or a file below the landing folder. The result also holds each
     table's history, one row per load with the newest first, and its files
-    that retention would delete ``expired_in_hours`` after the load.
+    that retention lets go ``expired_in_hours`` after the load.
     """
     keys = {
         "transactions": TRANSACTIONS_KEYS,
@@ -113,7 +112,7 @@ def run_sales_load(
         result.commits[name] = store.create_or_merge(spark, df, path, keys[name])
         result.history[name] = retention.history(spark, path)
         as_of = _dt.datetime.now(_dt.timezone.utc) + _dt.timedelta(hours=expired_in_hours)
-        result.expired[name] = retention.vacuum(spark, path, retention_hours, delete=delete_expired, as_of=as_of)
+        result.expired[name] = retention.list_expired(spark, path, retention_hours, as_of)
 
     stored = {name: load_table(spark, f"{lake}/{name}") for name in cleaned}
     register_views(stored)

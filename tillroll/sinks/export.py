@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +11,6 @@ from tillroll.sources import paths as fs
 EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-def _location(uri: str) -> tuple[str, str, str]:
-    parts = urlparse(uri)
-    return parts.scheme, parts.netloc, parts.path.rstrip("/") + "/"
-
-
-def _reads_from(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` reads files below ``path``."""
-    scheme, host, folder = _location(fs.qualify(spark, path))
-    for name in df.inputFiles():
-        s, h, p = _location(name)
-        if (s, h) == (scheme, host) and p.startswith(folder):
-            return True
-    return False
-
-
 # Values keep their spaces, quotes and line breaks when read back.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -37,7 +21,7 @@ def _reader(spark: SparkSession, format: str):
 
 
 def _writer(df: DataFrame, format: str):
-    writer = df.write.format(format).mode("overwrite")
+    writer = df.write.format(format)
     if format == "csv":
         writer = writer.options(**_CSV)
     return writer
@@ -46,21 +30,20 @@ def _writer(df: DataFrame, format: str):
 def export_table(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet") -> str:
     """Write ``df`` to ``path`` in ``format``, replacing the path's content.
 
-    The format is checked before anything is written. If ``df`` itself
-    reads from ``path``, the rows are first written to a staging folder and
-    the replacement is written from there, so overwriting the path cannot
-    destroy the data being read.
+    The format is checked before anything is written. The rows are written to
+    a folder beside ``path``, which then takes its place, so ``df`` may read
+    from ``path`` itself. What was there before is kept in the sibling folder
+    ``_replaced``.
     """
     format = format.lower()
     if format not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format {format!r}; choose one of {EXPORT_FORMATS}")
-    if fs.exists(spark, path) and _reads_from(spark, df, path):
-        staging = path.rstrip("/") + f".staging-{uuid.uuid4().hex}"
-        _writer(df, format).save(staging)
-        _writer(_reader(spark, format).schema(df.schema).load(staging), format).save(path)
-        fs.delete(spark, staging, recursive=True)
-    else:
-        _writer(df, format).save(path)
+    parent, _, name = fs.qualify(spark, path).rstrip("/").rpartition("/")
+    fresh = f"{name}-{uuid.uuid4().hex}"
+    _writer(df, format).save(f"{parent}/_{fresh}")
+    if fs.exists(spark, path):
+        fs.rename(spark, path, f"{parent}/_replaced/{fresh}")
+    fs.rename(spark, f"{parent}/_{fresh}", path)
     return path
 
 
