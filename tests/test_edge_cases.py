@@ -383,6 +383,16 @@ def test_create_into_an_existing_empty_folder_keeps_the_folder(spark, scratch):
     assert store.read_table(spark, path).collect() == [(1, "a")]
 
 
+def test_an_export_keeps_what_it_replaces(spark, scratch):
+    path = os.path.join(scratch, "out", "t")
+    for value in ("old", "new"):
+        export_table(spark, keyed(spark, [(1, value)]), path, "parquet")
+    assert read_export(spark, path, "parquet").collect() == [(1, "new")]
+    (replaced,) = os.listdir(os.path.join(scratch, "out", "_replaced"))
+    assert read_export(spark, os.path.join(scratch, "out", "_replaced", replaced), "parquet").collect() == [(1, "old")]
+    assert sorted(os.listdir(os.path.join(scratch, "out"))) == ["_replaced", "t"]
+
+
 def test_only_retired_files_expire(spark, scratch):
     path = os.path.join(scratch, "t")
     store.write_table(spark, keyed(spark, [(1, "a")]), path, ["k"])
