@@ -33,6 +33,13 @@ def test_one_pass_equals_sequential_merges(spark, rows):
     assert Counter(tuple(r) for r in kept) == sequential(rows)
 
 
+def test_keys_are_never_broadcast(spark):
+    df = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (2, None, 3)], "batch int, k string, v int")
+    kept = first_batch_rows(df, ["k"], F.col("batch"), spark.createDataFrame([("b",)], "k string"))
+    assert len(kept.collect()) == 2
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_backfill_writes_one_version_per_batch(spark, scratch):
     rows = [(1, "a", 1), (1, "a", 2), (2, "a", 3), (2, None, 4), (2, "b", 5), (3, "b", 6), (3, None, 7)]
     df = spark.createDataFrame(rows, "batch int, k string, v int")
