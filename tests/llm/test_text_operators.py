@@ -340,6 +340,20 @@ def test_mixing_takes_nothing_from_a_source_without_words(spark):
     assert {r.copies for r in mix_sources(df.filter("source = 'b'")).collect()} == {0}
 
 
+def test_word_pairs_are_seated_alike_in_every_task():
+    counts, opening = np.repeat([2, 30, 400, 5000], 5000), np.tile([0.01, 0.5, 6.0, 300.0, 4000.0], 4000)
+    codes = np.arange(len(counts), dtype=np.uint64) << np.uint64(7)
+    tables = pitman_yor.seat(counts, opening, 0.6, pitman_yor.HashedDraws(codes, 5))
+    some = np.random.default_rng(2).permutation(len(counts))[:999]
+    assert (pitman_yor.seat(counts[some], opening[some], 0.6, pitman_yor.HashedDraws(codes[some], 5)) == tables[some]).all()
+    usual = pitman_yor.seat(counts, opening, 0.6, np.random.default_rng(1))
+    for n in np.unique(counts):
+        for weight in np.unique(opening):
+            drawn, expected = (t[(counts == n) & (opening == weight)] for t in (tables, usual))
+            assert abs(drawn.mean() - expected.mean()) < 0.25 * expected.std() + 0.05
+            assert abs(drawn.std() - expected.std()) < 0.2 * expected.std() + 0.05
+
+
 @pytest.mark.parametrize("share", [20, 1 << 22])
 def test_text_scores_depend_on_the_order_of_words(spark, monkeypatch, share):
     monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", share)
