@@ -6,8 +6,10 @@ import json
 import os
 from collections import Counter
 
+from tillroll.maintenance import retention
 from tillroll.sinks import store
-from tillroll.streaming.basket_stream import start_basket_stream
+from tillroll.sinks.compaction import compact_table
+from tillroll.streaming.basket_stream import start_basket_stream, stream_history
 
 
 def land(root, name, lines, at):
@@ -43,3 +45,21 @@ def test_stream_stop_and_restart_applies_each_file_once(spark, scratch):
     assert rows == Counter({("C1", "t1"): 1, ("C2", "t2"): 1, ("C4", None): 2, ("C5", "t3"): 1})
     quarantined = store.read_table(spark, f"{scratch}/quarantine").collect()
     assert [r.line for r in quarantined] == ["{broken"]
+
+
+def test_many_landed_files_share_data_files(spark, scratch):
+    landing, table = os.path.join(scratch, "landing"), f"{scratch}/transactions"
+    args = (spark, landing, table, f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    # Made-up baskets: each file repeats a purchase time of the file before it, which must not be added again.
+    for start, stop in ((0, 20), (20, 40)):
+        for i in range(start, stop):
+            land(landing, f"f{i}.json", [basket("C", f"t{i:02}", "P"), basket("C", f"t{i + 1:02}", "P"), basket("C", None, "P")], 1_600_000_000 + i)
+        start_basket_stream(*args).awaitTermination()
+    assert store.live_files(spark, table).count() < 20
+    found = [(r.version, r.operation, r.source_rows, r.inserted_rows, r.batch_id) for r in stream_history(spark, table).orderBy("version").collect()]
+    assert found == [(i, "MERGE" if i else "WRITE", 3, 2 if i else 3, i // 20) for i in range(40)]
+    assert store.read_table(spark, table).count() == 81
+    loads = retention.history(spark, table).orderBy("version").collect()
+    assert [(r.version, r.rows_added) for r in loads] == [(i, 2 if i else 3) for i in range(40)]
+    compact_table(spark, table)
+    assert store.read_table(spark, table).count() == 81

@@ -45,11 +45,13 @@ def load_history(log: DataFrame) -> DataFrame:
     ``files_added``/``files_removed`` count distinct file paths;
     ``rows_added``/``bytes_added`` sum the added files (0 if none). A merge
     that inserted nothing keeps its row with ``rows_added`` 0, and so does a
-    compaction, whose files hold rows that were there before.
+    compaction, whose files hold rows that were there before. Where loads share
+    files, each has a row with the action ``commit`` that counts its own rows.
     """
     rows = distinct_log(log)
     is_add = F.col("action") == "add"
     is_new = is_add & (F.col("operation") != "COMPACT")
+    committed = F.max(F.when(F.col("action") == "commit", F.col("num_records")))
     return (
         rows.groupBy("table_path", "version")
         .agg(
@@ -59,7 +61,7 @@ def load_history(log: DataFrame) -> DataFrame:
             F.min("source_rows").alias("source_rows"),
             F.count_distinct(F.when(is_add, F.col("file_path"))).alias("files_added"),
             F.count_distinct(F.when(F.col("action") == "remove", F.col("file_path"))).alias("files_removed"),
-            F.coalesce(F.sum(F.when(is_new, F.col("num_records"))), F.lit(0)).cast("bigint").alias("rows_added"),
+            F.coalesce(committed, F.sum(F.when(is_new, F.col("num_records"))), F.lit(0)).cast("bigint").alias("rows_added"),
             F.coalesce(F.sum(F.when(is_add, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("bytes_added"),
         )
         .orderBy("table_path", F.desc("version"))

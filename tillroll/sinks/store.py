@@ -11,7 +11,9 @@ bookkeeping lives in the sibling folder ``path + ".meta"``:
                 optional ``writer``/``writer_version`` of an idempotent
                 writer such as a stream, ``key_ranges``, the smallest and
                 largest value of each key column in the file, and ``batch``,
-                what an ordered load applied (JSON);
+                what an ordered load applied (JSON). A load without files of
+                its own has a row with the action ``commit``, whose
+                ``num_records`` says how many rows it added to shared files;
 * ``pending/``  the log rows of a load that is changing the table right now
                 (see :mod:`tillroll.sinks.publish`);
 * ``staging/``  new data files, written completely before they become part
@@ -230,22 +232,36 @@ def live_files(spark: SparkSession, path: str) -> DataFrame:
     return log.filter(F.col("action") == "add").join(removed, "file_path", "left_anti").dropDuplicates(["file_path"])
 
 
-def file_rows(files: DataFrame, path: str, version: int, operation: str, action: str, keys, source_rows: int, schema: T.StructType, now) -> DataFrame:
-    """Log rows for many files (``file_path``, ``size_bytes``, ``num_records``, ``key_ranges``), built by Spark."""
+def file_rows(
+    files: DataFrame,
+    path: str,
+    version: int | Column,
+    operation: str | Column,
+    action: str,
+    keys,
+    source_rows: int | Column,
+    schema: T.StructType,
+    now,
+    writer: str | None = None,
+    writer_version: int | None = None,
+    batch: Column | None = None,
+) -> DataFrame:
+    """Log rows for many files or loads (``file_path``, ``size_bytes``, ``num_records``, ``key_ranges``), built by Spark."""
     shared = {
-        "table_path": F.lit(path),
-        "version": F.lit(version).cast("bigint"),
-        "committed_at": F.lit(now).cast("timestamp"),
-        "operation": F.lit(operation),
-        "merge_key": F.lit(",".join(keys)),
-        "source_rows": F.lit(source_rows).cast("bigint"),
-        "action": F.lit(action),
-        "table_schema": F.lit(schema.json()),
-        "writer": F.lit(None).cast("string"),
-        "writer_version": F.lit(None).cast("bigint"),
-        "batch": F.lit(None).cast("string"),
+        "table_path": path,
+        "version": version,
+        "committed_at": now,
+        "operation": operation,
+        "merge_key": ",".join(keys),
+        "source_rows": source_rows,
+        "action": action,
+        "table_schema": schema.json(),
+        "writer": writer,
+        "writer_version": writer_version,
+        "batch": batch,
     }
-    return files.withColumns(shared).select(*LOG_SCHEMA.fieldNames())
+    typed = {c: (v if isinstance(v, Column) else F.lit(v)).cast(LOG_SCHEMA[c].dataType) for c, v in shared.items()}
+    return files.withColumns(typed).select(*LOG_SCHEMA.fieldNames())
 
 
 def take_over(spark: SparkSession, path: str, keys, schema: T.StructType) -> None:

@@ -8,8 +8,8 @@ micro-batch is applied with ``foreachBatch``:
   file and line text so a replayed batch adds nothing twice;
 * the batch's items are merged insert-only into the transactions table
   file by file, in landing order (time, then path), each file recorded as
-  its own version, computed in one pass for the whole batch
-  (:mod:`tillroll.sinks.backfill`);
+  its own version, computed in one pass for the whole batch, whose landed
+  files share data files (:func:`tillroll.sinks.backfill.load_together`);
 * every version carries the stream's id and the batch id, and a batch
   whose id is already in the log is skipped, so a batch replayed after a
   failure is applied exactly once.
@@ -63,16 +63,16 @@ def apply_batch(
         if not corrupt.isEmpty():
             store.create_or_merge(spark, corrupt, quarantine_path, ["path", "line"])
         items = clean_basket_lines(lines, keep=["path", "landed_at"])
-        backfill.load_in_order(
+        backfill.load_together(
             spark,
             items,
             table_path,
             list(keys),
             F.struct(F.col("landed_at"), F.col("path")),
+            batches=lines.select(F.struct("landed_at", "path")).distinct(),
             columns=TRANSACTION_COLUMNS,
             writer=writer,
             writer_version=batch_id,
-            batches=lines.select(F.struct("landed_at", "path")).distinct(),
         )
     finally:
         lines.unpersist()
@@ -88,7 +88,11 @@ def start_basket_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest; with ``available_now`` it stops once every landed file is applied."""
+    """Start the ingest; with ``available_now`` it stops once every landed file is applied.
+
+    Each batch has a fixed cost. Without ``max_files_per_trigger`` a batch takes
+    all files that wait, so that a large backlog is soon worked off.
+    """
     writer = f"stream:{checkpoint}"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
