@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,16 @@ def test_null_keys_are_spread(spark, scratch):
     assert store.read_table(spark, path).count() == 5001
 
 
+def test_key_ranges_of_files_need_no_sort(spark, scratch, capsys):
+    spark.range(1000).select(F.col("id").cast("string").alias("k")).repartition(2).write.parquet(f"{scratch}/files")
+    files = store.file_entries(spark.read.parquet(f"{scratch}/files"), ["k"])
+    files.explain()
+    assert "Sort" not in capsys.readouterr().out
+    found = files.collect()
+    assert sum(f.n for f in found) == 1000 and min(f.key_ranges["k"].low for f in found) == "0" and max(f.key_ranges["k"].high for f in found) == "999"
+    assert all(f.size == os.path.getsize(f.location.removeprefix("file:").replace("//", "")) for f in found)
+
+
 def test_csv_fields_at_the_edges_and_long(spark):
     long = "x," * 50_000
     given = [",C1", "C1,", '"a ""b"", c",d', f'"{long}",7', '"open,1', ""]

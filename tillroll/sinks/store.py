@@ -180,8 +180,13 @@ def file_entries(rows: DataFrame, keys, *group: str) -> DataFrame:
         *group,
         F.col("_metadata.file_path").alias("location"),
         F.col("_metadata.file_name").alias("name"),
-        F.col("_metadata.file_size").alias("size"),
-    ).agg(F.count(F.lit(1)).alias("n"), _key_ranges(keys).alias("key_ranges"))
+    ).agg(
+        # For the smallest and largest text alone, Spark would sort all rows of a
+        # file. Next to a set it keeps one entry per file in a hash table.
+        F.collect_set("_metadata.file_size")[0].alias("size"),
+        F.count(F.lit(1)).alias("n"),
+        _key_ranges(keys).alias("key_ranges"),
+    )
 
 
 def _staged_files(spark: SparkSession, folder: str, keys) -> list[tuple]:
