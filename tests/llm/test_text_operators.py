@@ -6,6 +6,7 @@ import json
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -246,6 +247,21 @@ def test_proximity_matches(spark):
     assert [[(m.start, m.n_words, m.exact) for m in r.matches] for r in found] == [[(0, 5, False)], [(0, 4, True)], []]
 
 
+def test_word_positions_take_little_memory():
+    rng = np.random.default_rng(1)
+    docs = [rng.integers(0, 5000, n).astype(np.uint64) for n in (0, 300_000, 1, 0, 700_000)]
+    tracemalloc.start()
+    lengths, words, starts, places = contamination._positions(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * sum(d.nbytes for d in docs)
+    assert lengths.tolist() == [len(d) for d in docs]
+    every = np.concatenate([d for d in docs])
+    at = np.concatenate([np.arange(len(d)) + i * contamination._GAP + sum(lengths[:i]) for i, d in enumerate(docs)])
+    for i in range(0, len(words), 997):
+        assert places[starts[i] : starts[i + 1]].tolist() == at[every == words[i]].tolist()
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(700)] + [(900 + i, [1, 2, 3, 0, -1]) for i in range(300)]
