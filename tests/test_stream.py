@@ -7,9 +7,10 @@ import os
 from collections import Counter
 
 from tillroll.maintenance import retention
-from tillroll.sinks import store
+from tillroll.sinks import backfill, store
 from tillroll.sinks.compaction import compact_table
-from tillroll.streaming.basket_stream import start_basket_stream, stream_history
+from tillroll.sources.json_lines import text_lines
+from tillroll.streaming.basket_stream import apply_batch, start_basket_stream, stream_history
 
 
 def land(root, name, lines, at):
@@ -63,3 +64,20 @@ def test_many_landed_files_share_data_files(spark, scratch):
     assert [(r.version, r.rows_added) for r in loads] == [(i, 2 if i else 3) for i in range(40)]
     compact_table(spark, table)
     assert store.read_table(spark, table).count() == 81
+
+
+def test_a_batch_of_many_small_files_is_passed_over_in_few_tasks(spark, scratch, monkeypatch):
+    landing, table, tasks = os.path.join(scratch, "landing"), f"{scratch}/transactions", []
+    for i in range(40):
+        land(landing, f"f{i}.json", [basket("C", f"t{i}", "P")], 1_600_000_000 + i)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # each file is read by its own task
+    load = backfill.load_together
+    monkeypatch.setattr(backfill, "load_together", lambda spark, items, *a, **k: (tasks.append(items.rdd.getNumPartitions()), load(spark, items, *a, **k)))
+    try:
+        lines = text_lines(spark, landing)
+        assert lines.rdd.getNumPartitions() >= 40
+        apply_batch(spark, lines, 0, table, f"{scratch}/quarantine", "a stream")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks[0] < 20
+    assert store.read_table(spark, table).count() == 40

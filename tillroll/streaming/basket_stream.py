@@ -57,7 +57,8 @@ def apply_batch(
     """Apply one micro-batch of basket lines to the table, at most once per batch id."""
     if store.is_committed(spark, table_path, writer, batch_id):
         return
-    lines = lines.persist()
+    # A task can read many small files, but too few to be worth its own cost in each pass over the lines.
+    lines = lines.hint("rebalance").persist()
     try:
         corrupt = corrupt_lines(lines, keep=["path", "landed_at"]).select("path", "line", "landed_at")
         if not corrupt.isEmpty():
