@@ -30,7 +30,7 @@ from tillroll.llm.text_blocks import text_blocks, unpack
 from tillroll.llm.token_counts import count_documents, list_token_files
 from tillroll.llm.token_store import Codes, pack, read_documents, read_token, write_token_store
 from tillroll.llm.vector_search import top_k
-from tillroll.llm.words import plain_words, spaced_words
+from tillroll.llm.words import number_spaced_words, plain_words, sort_order, spaced_words
 
 #: Columns that operators use inside or return; inputs may have them too.
 CLASHING = ("start", "n_tokens", "row", "size", "target", "copies", "matches", "component_id", "piece", "block", "_row", "score")
@@ -381,6 +381,37 @@ def test_text_scores_depend_on_the_order_of_words(spark, monkeypatch, share):
     assert found[0].score > found[1].score + 3 and math.isclose(found[0].word_score, found[1].word_score)
 
 
+def test_words_of_many_texts_are_numbered_at_once(texts):
+    for some in (texts, ["", None], [" a", "b ", "A\x0bb"], []):
+        words, numbers, lengths = number_spaced_words([(t or "").encode() for t in some])
+        assert words.take(numbers).to_pylist() == [w for t in some for w in spaced_words(t)]
+        assert lengths.tolist() == [len(spaced_words(t)) for t in some] and len(set(words.to_pylist())) == len(words)
+
+
+def test_sort_order_keeps_equal_codes_in_place():
+    codes = np.random.default_rng(1).integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2)
+    # The last differ in the bits that places take, or not at all.
+    for some in (codes, codes[:0], np.repeat(codes[:50], 9), np.append(codes, codes[:99]), np.append(codes, codes[:99] + np.uint64(1))[::-1]):
+        assert (sort_order(some) == np.argsort(some, kind="stable")).all()
+
+
+def test_texts_of_a_block_are_scored_apart():
+    rng = np.random.default_rng(4)
+    lengths = np.array([1, 40, 7, 300, 1])
+    words, chances = rng.integers(0, 9, lengths.sum(), np.int32), rng.random(lengths.sum())
+    expected, token = [], 0
+    for length in lengths:
+        had, total = Counter(), 0.0
+        for place in range(length):
+            word = int(words[token])
+            opening = (pitman_yor.TEXT_STRENGTH + pitman_yor.TEXT_DISCOUNT * len(had)) * chances[token]
+            total += math.log10((max(0, had[word] - pitman_yor.TEXT_DISCOUNT) + opening) / (pitman_yor.TEXT_STRENGTH + place))
+            had[word] += 1
+            token += 1
+        expected.append(total)
+    assert np.allclose(pitman_yor._in_texts(words, lengths, chances), expected)
+
+
 def test_chances_of_next_words_add_up_to_one():
     counts = np.array([5, 2, 1, 1])
     words = [b"a", b"b", b"ab", b"\n"]
